@@ -19,24 +19,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from cellweights.operators.search import advance_states
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _complete_attempt(spark: SparkSession, step_dir: str) -> str | None:
-    """A completed attempt folder under ``step_dir``, if any."""
-    fs, p = _fs(spark, step_dir)
-    if not fs.exists(p):
-        return None
-    for status in sorted(fs.listStatus(p), key=lambda s: s.getPath().getName()):
-        attempt = status.getPath()
-        if status.isDirectory() and fs.exists(attempt.suffix("/_SUCCESS")):
-            return attempt.toString()
-    return None
+from cellweights.sources.folders import complete_attempt, subfolders
 
 
 def step_dir(state_dir: str, step: int) -> str:
@@ -45,13 +28,9 @@ def step_dir(state_dir: str, step: int) -> str:
 
 def saved_steps(spark: SparkSession, state_dir: str) -> list[int]:
     """Steps whose state table is complete, ascending."""
-    fs, p = _fs(spark, state_dir)
-    if not fs.exists(p):
-        return []
     steps = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if name.startswith("step-") and _complete_attempt(spark, status.getPath().toString()):
+    for name in subfolders(spark, state_dir):
+        if name.startswith("step-") and complete_attempt(spark, f"{state_dir.rstrip('/')}/{name}"):
             steps.append(int(name[len("step-"):]))
     return sorted(steps)
 
@@ -76,7 +55,7 @@ def resumable_search(
     done = [s for s in saved_steps(spark, state_dir) if s <= iterations]
     if done:
         step = done[-1]
-        state = spark.read.parquet(_complete_attempt(spark, step_dir(state_dir, step)))
+        state = spark.read.parquet(complete_attempt(spark, step_dir(state_dir, step)))
     else:
         step = 0
         state = _save(spark, start, state_dir, 0)
