@@ -10,17 +10,19 @@ misclassified row nearest to ``p`` among those whose nearest member is ``p`` joi
 Rows may carry a ``bucket``: condensation then runs independently per bucket (rows only
 look at members of their own bucket), all buckets advancing in the same rounds.
 
-Per round the plan is: one pass that updates each row's running nearest member with
-the members that joined last round (shipped to tasks in bounded chunks), one
-aggregation keyed by member (map-side partial ``min``), and one small join marking the
-new members.  The row state is checkpointed every round, so lineage stays one round
-long and a lost executor recomputes at most one round.
+Per round the plan is two jobs: one aggregation keyed by member (map-side partial
+``min``) that picks the joining rows, and one pass that marks them and folds them into
+every row's running nearest member (members shipped to tasks in bounded chunks).  The
+row state is checkpointed every round, so lineage stays one round long and a lost
+executor recomputes at most one round.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,50 +50,54 @@ def start_rows(rows: DataFrame, features: str = "features") -> DataFrame:
     return best.select(F.col("b.vector_id").alias("vector_id"))
 
 
-def _update_nearest(state: DataFrame, members: DataFrame, seed: int) -> DataFrame:
-    """Fold ``members`` into every row's running nearest member, chunk by chunk."""
-    n = members.count()
-    if n == 0:
-        return state
-    n_chunks = max(1, math.ceil(n / CHUNK_ROWS))
-    chunk_of = F.pmod(key_hash(key_text(seed, "c", F.col("vector_id"))), F.lit(n_chunks))
-    tagged = members.withColumn("_chunk", chunk_of)
-    for c in range(n_chunks):
-        part = rows_of(tagged.where(F.col("_chunk") == c), "vector_id", "label", "bucket", "features")
-        state = nearest_in_set(state, part, bucket_col="bucket")
-    return state
+def _update_nearest(state: DataFrame, members: list, joined_round: int | None = None) -> DataFrame:
+    """Fold ``members`` (id, label, bucket, vector) into every row's running nearest member.
+
+    With ``joined_round``, the members are also marked as joined in that round.  Members
+    are shipped to tasks in chunks of at most ``CHUNK_ROWS`` rows, one pass per chunk.
+    """
+    if joined_round is not None and members:
+        ids = [m[0] for m in members]
+        state = state.withColumn(
+            "round", F.when(F.col("vector_id").isin(ids), F.lit(joined_round)).otherwise(F.col("round"))
+        )
+    return nearest_in_set(state, members, bucket_col="bucket") if members else state
+
+
+def _joining(state: DataFrame) -> list:
+    """For each member, the misclassified row nearest to it (ties by smaller id).
+
+    One aggregation keyed by member id; the struct carries the chosen row's label,
+    bucket and vector so they need no second lookup.
+    """
+    wrong = state.where(F.col("round").isNull() & (F.col("nn_label") != F.col("label")))
+    best = wrong.groupBy("nn_id").agg(
+        F.min(F.struct("nn_dist", "vector_id", "label", "bucket", "features")).alias("b")
+    )
+    rows = best.select("b.vector_id", "b.label", "b.bucket", "b.features").collect()
+    return [(int(r[0]), float(r[1]), int(r[2]), np.array(r[3], dtype=np.float64)) for r in rows]
 
 
 def fcnn(rows: DataFrame, seed: int = 42, max_rounds: int | None = None) -> DataFrame:
     """``(vector_id, label, bucket, round)`` of the condensed subset.
 
     ``rows`` has ``vector_id``, ``label``, ``features`` (no NULLs) and ``bucket``.
+    Each round is two Spark jobs: the aggregation that picks the joining rows, and one
+    pass that marks them and folds them into every row's nearest member, checkpointed.
     """
     base = rows.select("vector_id", "label", "bucket", "features")
-    start = start_rows(base)
-    state = with_empty_nearest(base).join(
-        start.withColumn("round", F.lit(0)), "vector_id", "left"
-    ).checkpoint(eager=True)
-    new_members = state.where(F.col("round") == 0)
+    start_ids = start_rows(base)
+    start = base.join(start_ids, "vector_id")
+    members = rows_of(start, "vector_id", "label", "bucket", "features")
+    state = with_empty_nearest(base).withColumn("round", F.lit(None).cast("int"))
+    state = _update_nearest(state, members, joined_round=0).checkpoint(eager=True)
     r = 0
-    while True:
-        state = _update_nearest(state, new_members, seed).checkpoint(eager=True)
-        r += 1
-        if max_rounds is not None and r > max_rounds:
-            break
-        wrong = state.where(F.col("round").isNull() & (F.col("nn_label") != F.col("label")))
-        joining = wrong.groupBy("nn_id").agg(F.min(F.struct("nn_dist", "vector_id")).alias("b")).select(
-            F.col("b.vector_id").alias("vector_id"), F.lit(r).alias("_new")
-        )
-        state = (
-            state.join(joining, "vector_id", "left")
-            .withColumn("round", F.coalesce(F.col("round"), F.col("_new")))
-            .drop("_new")
-            .checkpoint(eager=True)
-        )
-        new_members = state.where(F.col("round") == r)
-        if new_members.isEmpty():
+    while max_rounds is None or r < max_rounds:
+        joining = _joining(state)
+        if not joining:
             break
+        r += 1
+        state = _update_nearest(state, joining, joined_round=r).checkpoint(eager=True)
     return state.where(F.col("round").isNotNull()).select("vector_id", "label", "bucket", "round")
 
 
@@ -99,4 +105,11 @@ def label_by_prototypes(rows: DataFrame, prototypes: DataFrame, seed: int = 42)
     """Each row with the label of its nearest prototype (ties by smaller id) as ``nn_label``."""
     base = with_empty_nearest(rows.select("vector_id", "label", "features").withColumn("bucket", F.lit(0)))
     protos = prototypes.select("vector_id", "label", "features").withColumn("bucket", F.lit(0))
-    return _update_nearest(base, protos, seed)
+    n = protos.count()
+    n_chunks = max(1, math.ceil(n / CHUNK_ROWS))
+    chunk_of = F.pmod(key_hash(key_text(seed, "c", F.col("vector_id"))), F.lit(n_chunks))
+    tagged = protos.withColumn("_chunk", chunk_of)
+    for c in range(n_chunks):
+        part = rows_of(tagged.where(F.col("_chunk") == c), "vector_id", "label", "bucket", "features")
+        base = nearest_in_set(base, part, bucket_col="bucket")
+    return base

@@ -79,14 +79,15 @@ def string_dictionaries(df: DataFrame, cols: Sequence[str], order: str = "desc")
     """``(feature, value, n, idx)`` for every string column in ``cols``.
 
     ``order="desc"`` ranks the most frequent value 0; ``"asc"`` the least frequent.
-    Ties go to the smaller value in code-point (binary) order.
+    Ties go to the smaller value in code-point (binary) order.  The dictionaries are
+    checkpointed, since each is joined back once per column.
     """
     if order not in ("desc", "asc"):
         raise ValueError("order must be 'desc' or 'asc'")
     counts = value_counts(df, cols)
     by_count = F.col("n").desc() if order == "desc" else F.col("n").asc()
     ranked = position_within(counts, ["feature"], [by_count, F.col("value").asc()], out="idx")
-    return ranked.select("feature", "value", "n", "idx")
+    return ranked.select("feature", "value", "n", "idx").checkpoint(eager=True)
 
 
 def dictionary_sizes(dictionaries: DataFrame) -> dict[str, tuple[int, int]]:

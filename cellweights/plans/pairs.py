@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellweights.functions.keyed import cell_start_state, start_weight
-from cellweights.functions.rows import left_sum
+from cellweights.operators.weights import array_left_sum
 from cellweights.operators import profile
 from cellweights.operators.columns import (
     binary_class,
@@ -190,15 +190,13 @@ def initial_cell_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_row_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted and raw row sums with the start weights, gated by the class."""
-    prepared = prepared_pairs(spark, data_dir)
-    features = pair_features(prepared)
-    vals = [F.col(c) for c in features]
-    weights = [start_weight(cell_start_state(SEED, F.col(KEY), i)) for i in range(len(features))]
-    return prepared.select(
+    vf, _ = _prepared_values(spark, data_dir)
+    weights = F.transform("values", lambda _, i: start_weight(cell_start_state(SEED, F.col(KEY), i)))
+    return vf.select(
         F.col(KEY),
-        F.col(LABEL).alias("class"),
-        left_sum([w * v for w, v in zip(weights, vals)]).alias("sum"),
-        left_sum(vals).alias("sumTotal"),
+        F.col("class"),
+        array_left_sum(F.zip_with(weights, "values", lambda w, v: w * v)).alias("sum"),
+        array_left_sum("values").alias("sumTotal"),
     ).select(
         KEY, "class", "sum", "sumTotal",
         (F.col("sumTotal") * F.col("class")).alias("total"),

@@ -20,8 +20,21 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table of a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read one Parquet table of a data folder, spread over the cluster's task slots."""
+    return spread(spark.read.parquet(table_path(data_dir, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over at least the default parallelism if it has fewer partitions.
+
+    A small table stored as one Parquet row group scans as a single partition, which
+    would leave every later per-row stage on one core.  A large table already scans as
+    many splits, and is returned unchanged (no shuffle).
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
 
 
 def work_root(spark: SparkSession) -> str:
