@@ -106,3 +106,34 @@ def test_prototypes_classify_their_rows(spark, data_dir):
     conflicts = vectors.conflicting_vectors(spark, data_dir).agg(F.sum("n_rows")).first()[0] or 0
     errors = sum(n - c for n, c in acc.values())
     assert errors <= conflicts
+
+
+def test_rmhc_keeps_a_fixed_share_and_never_loses_accuracy(spark):
+    from cellweights.operators.selection import knn_accuracy, rmhc_bucket, rmhc_select
+
+    df, ids, labels, x = _made_up_vectors(spark)
+    keep = rmhc_bucket(ids, labels, x, 0.15, 5, 3, 172134, 0)
+    assert len(keep) == 60 and len(set(keep.tolist())) == 60
+    start = np.sort(np.lexsort((ids, np.array([int(__import__("hashlib").md5(f"172134:r:{i}".encode()).hexdigest()[:8], 16)
+                                                for i in ids])))[:60])
+    assert knn_accuracy(x, labels, ids, keep, 3) >= knn_accuracy(x, labels, ids, start, 3)
+    a = {r["vector_id"] for r in rmhc_select(df.repartition(1), bucket_rows=150).collect()}
+    b = {r["vector_id"] for r in rmhc_select(df.repartition(5), bucket_rows=150).collect()}
+    assert a == b and 55 <= len(a) <= 70
+
+
+def test_knn_accuracy_matches_loop():
+    from cellweights.operators.selection import knn_accuracy
+
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(60, 3))
+    labels = (rng.random(60) > 0.5).astype(float)
+    ids = np.arange(60, dtype=np.int64)
+    members = np.arange(0, 60, 3)
+    d = squared_distances(x, x[members])
+    correct = 0
+    for i in range(60):
+        cand = sorted((d[i, j], ids[members[j]]) for j in range(len(members)) if ids[members[j]] != ids[i])[:3]
+        votes = [labels[int(c[1])] for c in cand]
+        correct += int(votes.count(labels[i]) >= 2)
+    assert knn_accuracy(x, labels, ids, members, 3) == correct / 60
