@@ -137,3 +137,19 @@ def test_knn_accuracy_matches_loop():
         votes = [labels[int(c[1])] for c in cand]
         correct += int(votes.count(labels[i]) >= 2)
     assert knn_accuracy(x, labels, ids, members, 3) == correct / 60
+
+
+def test_knn_with_a_hot_group_of_copies(spark):
+    # Made-up vectors where a third of the rows are copies of one vector.
+    rng = np.random.default_rng(5)
+    n = 300
+    x = rng.normal(size=(n, 3)).round(1)
+    x[:100] = x[0]
+    x[100:102] = x[150]
+    ids = np.arange(5000, 5000 + n, dtype=np.int64)[::-1].copy()
+    labels = (rng.random(n) > 0.5).astype(float)
+    rows = [(int(i), float(lab), [float(v) for v in row]) for i, lab, row in zip(ids, labels, x)]
+    df = spark.createDataFrame(rows, "vector_id bigint, label double, features array<double>")
+    expected = _brute_knn(ids, x, 3)
+    got = {r["qid"]: [n["id"] for n in r["neighbours"]] for r in knn(df, 3, block_rows=29, target_cell_rows=40).collect()}
+    assert got == expected
