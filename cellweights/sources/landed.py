@@ -268,3 +268,29 @@ def checked_trial_lines(lines: DataFrame, header: str = TRIAL_HEADER) -> DataFra
         raise ValueError(f"{bad} trial files do not start with the header {header!r}")
     data = lines.where((F.col("line_no") > 0) & (F.col("line") != ""))
     return check_fields(data, TRIAL_SCHEMA, "|")
+
+
+# ---------------------------------------------------------------- text files
+
+
+def read_delimited_text(
+    spark: SparkSession, path: str, layout: Sequence[tuple[str, str]], separator: str, header: str | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Read delimited text files against a declared layout: ``(records, quarantine)``.
+
+    Lines are numbered within their file; ``\\r`` before a line break is dropped and empty
+    lines are skipped.  With ``header``, each file's first line must equal it (the job
+    fails otherwise) and is not a record.  Records carry ``file_name`` and ``line_no``;
+    quarantined lines carry the reason.
+    """
+    lines = lines_from_text(spark, path).withColumn("line", F.regexp_replace("line", "\r$", ""))
+    if header is not None:
+        firsts = lines.where(F.col("line_no") == 1)
+        bad = firsts.where(F.col("line") != F.lit(header)).count()
+        if bad:
+            raise ValueError(f"{bad} files do not start with the header {header!r}")
+        lines = lines.where(F.col("line_no") > 1)
+    checked = check_fields(lines.where(F.col("line") != ""), layout, separator)
+    records = typed_records(checked, layout, keep=("file_name", "line_no"))
+    bad_lines = checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "n_fields", "reason")
+    return records, bad_lines
