@@ -12,11 +12,12 @@ it read back.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellweights.functions.keyed import cell_start_state, start_weight
-from cellweights.operators.weights import array_left_sum
 from cellweights.operators import profile
 from cellweights.operators.columns import (
     binary_class,
@@ -26,9 +27,11 @@ from cellweights.operators.columns import (
     string_features,
 )
 from cellweights.operators.indexing import string_dictionaries
+from cellweights.operators.resumable import resumable_search
 from cellweights.operators.sampling import balance_classes, bernoulli_sample
 from cellweights.operators.scaling import column_extrema as extrema_of
 from cellweights.operators.search import advance_states, cell_rows
+from cellweights.operators.weights import array_left_sum
 from cellweights.plans.preparation import prepare_table
 from cellweights.plans.weighing import (
     array_layout,
@@ -40,11 +43,12 @@ from cellweights.plans.weighing import (
     value_frame,
     weigh,
     wide_layout,
+    weighted_layout,
     with_limit_weights,
     with_start_states,
 )
+from cellweights.session import new_work_path, read_table, stable_work_path
 from cellweights.sources.parquet import write_and_reload, write_new_parquet
-from cellweights.session import new_work_path, read_table
 
 TABLE = "residue_pairs"
 KEY = "pair_id"
@@ -285,18 +289,19 @@ def resume_weight_search(spark: SparkSession, data_dir: str, state_dir: str | No
                          iterations: int = 1000, every: int = 100) -> DataFrame:
     """Main job with a 1000-step sequential search that saves its state every 100 steps.
 
-    A stopped run started again with the same ``state_dir`` continues from the last
-    saved state and ends with the same values as an uninterrupted run.
+    The state folder is named from the input folder, the seed, the step count, the cut
+    and the kept row count, under the configured checkpoint folder, so running the job
+    again after a stop continues from the last saved state and ends with the same values
+    as an uninterrupted run.
     """
-    from cellweights.operators.resumable import resumable_search
-
     kept, bal, features = _kept(spark, data_dir)
     cut = bal.stats.require_positive_cut()
-    state_dir = state_dir or new_work_path(spark, "search-state")
+    if state_dir is None:
+        n_kept = kept.count()
+        key = hashlib.sha256(f"{data_dir}|{SEED}|{iterations}|{cut!r}|{n_kept}".encode()).hexdigest()[:16]
+        state_dir = stable_work_path(spark, f"search-state-{key}")
     start = with_start_states(kept, KEY, len(features), SEED)
     final = resumable_search(spark, start, cut, iterations, "sequential", state_dir, every)
-    from cellweights.plans.weighing import weighted_layout
-
     return rank_weighted(weighted_layout(final, KEY), len(features), 90, features)
 
 

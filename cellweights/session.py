@@ -64,6 +64,19 @@ def work_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def stable_work_path(spark: SparkSession, name: str) -> str:
+    """A path under the configured checkpoint folder that is the same for every application.
+
+    ``SparkContext`` checkpoints go to a fresh subfolder per application; state that a
+    restarted application must find again (a long search) lives directly under the
+    configured ``spark.checkpoint.dir`` instead, under a name the caller derives from
+    its inputs.  Without that setting the per-application folder is used.
+    """
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    base = configured.rstrip("/") if configured else work_root(spark)
+    return f"{base}/{name}"
+
+
 def new_work_path(spark: SparkSession, name: str) -> str:
     """A path that does not exist yet, under :func:`work_root`, for one output."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

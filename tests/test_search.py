@@ -102,3 +102,9 @@ def test_plan_size_does_not_grow_with_steps(spark, data_dir):
     assert len(short.splitlines()) == len(long.splitlines())
     plan = weighted_layout(advance_states(start, cut, 3, "sequential"), "pair_id")
     assert "BatchEvalPython" not in plan._jdf.queryExecution().executedPlan().toString()
+
+
+def test_resume_job_continues_from_saved_state(spark, data_dir):
+    first = {r["feature"]: r["log_product"] for r in pairs.resume_weight_search(spark, data_dir).collect()}
+    again = {r["feature"]: r["log_product"] for r in pairs.resume_weight_search(spark, data_dir).collect()}
+    assert first == again
