@@ -50,11 +50,12 @@ def null_counts(df: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
-def approx_cardinality(df: DataFrame, cols: Sequence[str], rsd: float = 0.01) -> DataFrame:
+def approx_cardinality(df: DataFrame, cols: Sequence[str], rsd: float = 0.02) -> DataFrame:
     """``(feature, approx_distinct)``: HyperLogLog++ estimate of distinct non-NULL values.
 
-    ``rsd`` is the target relative standard deviation; 0.01 keeps the estimate well
-    within a few percent while each sketch stays a few kilobytes per task.
+    ``rsd`` is the target relative standard deviation.  0.02 keeps estimates within a
+    few percent with sketches of a few kilobytes per task; 0.01 quadruples the sketch
+    and its merge cost for little gain, 0.05 can miss by more than 5%.
     """
     wide = df.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(f"d{i}") for i, c in enumerate(cols)])
     per_col = F.explode(

@@ -51,3 +51,18 @@ def test_existing_target_is_left_alone(spark):
     with pytest.raises(Exception):
         write_new_parquet(spark.range(5), target)
     assert spark.read.parquet(target).count() == 3
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_cardinality_within_five_percent(spark, folder):
+    from pyspark.sql import functions as F
+
+    from cellweights.plans import pairs
+    from tests.conftest import data_root
+
+    path = os.path.join(data_root(), folder)
+    approx = {r["feature"]: r["approx_distinct"] for r in pairs.approx_string_cardinality(spark, path).collect()}
+    raw = pairs.raw_pairs(spark, path)
+    exact = raw.agg(*[F.count_distinct(c).alias(c) for c in approx]).first().asDict()
+    for c, n in exact.items():
+        assert abs(approx[c] - n) <= 0.05 * n
