@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 # Dictionaries up to this many bytes (values plus per-entry overhead) are broadcast.
 BROADCAST_DICTIONARY_BYTES = 64 * 1024 * 1024
+# Dictionaries up to this many entries are ranked by a window inside one task per column.
+WINDOW_RANK_ENTRIES = 1_000_000
 ENTRY_OVERHEAD_BYTES = 48
 
 
@@ -75,23 +77,44 @@ def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     )
 
 
-def string_dictionaries(df: DataFrame, cols: Sequence[str], order: str = "desc") -> DataFrame:
-    """``(feature, value, n, idx)`` for every string column in ``cols``.
+def ranked_dictionaries(
+    df: DataFrame, cols: Sequence[str], order: str = "desc", window_entries: int = WINDOW_RANK_ENTRIES,
+) -> tuple[DataFrame, dict[str, tuple[int, int]]]:
+    """Dictionaries ``(feature, value, n, idx)`` of ``cols`` and their sizes.
 
     ``order="desc"`` ranks the most frequent value 0; ``"asc"`` the least frequent.
-    Ties go to the smaller value in code-point (binary) order.  The dictionaries are
+    Ties go to the smaller value in code-point (binary) order.  The value counts are
+    materialised once; their per-feature entries and bytes decide the ranking: when
+    every dictionary has at most ``window_entries`` entries, a window per feature ranks
+    it (one bounded task per column); otherwise :func:`position_within` ranks them
+    without gathering any dictionary into one task.  The ranked dictionaries are
     checkpointed, since each is joined back once per column.
     """
     if order not in ("desc", "asc"):
         raise ValueError("order must be 'desc' or 'asc'")
-    counts = value_counts(df, cols)
+    counts = value_counts(df, cols).checkpoint(eager=True)
+    sizes = dictionary_sizes(counts)
     by_count = F.col("n").desc() if order == "desc" else F.col("n").asc()
-    ranked = position_within(counts, ["feature"], [by_count, F.col("value").asc()], out="idx")
-    return ranked.select("feature", "value", "n", "idx").checkpoint(eager=True)
+    largest = max((entries for entries, _ in sizes.values()), default=0)
+    if largest <= window_entries:
+        w = Window.partitionBy("feature").orderBy(by_count, F.col("value").asc())
+        ranked = counts.withColumn("idx", (F.row_number().over(w) - 1).cast("int"))
+    else:
+        ranked = position_within(counts, ["feature"], [by_count, F.col("value").asc()], out="idx")
+    return ranked.select("feature", "value", "n", "idx").checkpoint(eager=True), sizes
+
+
+def string_dictionaries(df: DataFrame, cols: Sequence[str], order: str = "desc",
+                        window_entries: int = WINDOW_RANK_ENTRIES) -> DataFrame:
+    """``(feature, value, n, idx)`` for every string column in ``cols`` (see :func:`ranked_dictionaries`)."""
+    return ranked_dictionaries(df, cols, order, window_entries)[0]
 
 
 def dictionary_sizes(dictionaries: DataFrame) -> dict[str, tuple[int, int]]:
-    """Entries and approximate bytes of each feature's dictionary (one small row each)."""
+    """Entries and approximate bytes of each feature's dictionary (one small row each).
+
+    Works on value counts or ranked dictionaries alike (``feature`` and ``value``).
+    """
     rows = (
         dictionaries.groupBy("feature")
         .agg(

@@ -3,7 +3,7 @@
 Plan (two scans of the raw table, one join per string feature, one projection):
 
 1. Dictionaries of all string features in one unpivoted aggregation, ranked without
-   gathering any dictionary into one task (:mod:`cellweights.operators.indexing`).
+   gathering a large dictionary into one task (:mod:`cellweights.operators.indexing`).
 2. Extrema of the numeric features in one global aggregation; a string feature's
    extrema are ``0`` and ``entries - 1`` of its dictionary, so they need no pass.
 3. Each string feature joined to its dictionary: broadcast when small, shuffle join
@@ -25,7 +25,7 @@ from cellweights.operators.columns import (
     numeric_features,
     string_features,
 )
-from cellweights.operators.indexing import apply_dictionaries, dictionary_sizes, string_dictionaries
+from cellweights.operators.indexing import apply_dictionaries, ranked_dictionaries
 from cellweights.operators.scaling import column_extrema, rescale
 
 
@@ -49,8 +49,7 @@ def prepare_table(
     extrema = column_extrema(df, numerics)
     indexed = df
     if strings:
-        dictionaries = string_dictionaries(df, strings, string_order)
-        sizes = dictionary_sizes(dictionaries)
+        dictionaries, sizes = ranked_dictionaries(df, strings, string_order)
         for c in strings:
             entries = sizes.get(c, (0, 0))[0]
             extrema[c] = (0.0, float(entries - 1)) if entries > 0 else (None, None)

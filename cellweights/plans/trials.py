@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellweights.functions.keyed import cell_start_state, start_weight
-from cellweights.operators.indexing import apply_dictionaries, dictionary_sizes, string_dictionaries
+from cellweights.operators.indexing import apply_dictionaries, ranked_dictionaries, string_dictionaries
 from cellweights.operators.ranking import rank_features, weight_products
 from cellweights.operators.weights import array_left_sum, limit_weights, value_array
 from cellweights.session import new_work_path, read_table
@@ -57,9 +57,8 @@ def weighted_trials(spark: SparkSession, data_dir: str) -> tuple[DataFrame, floa
     with ``class * sum0 > 0`` over the 7 features; final weights are the closed form.
     """
     records = trial_records(spark, data_dir)
-    dictionaries = string_dictionaries(records, STRING_FEATURES, "asc")
-    indexed = apply_dictionaries(records, dictionaries, STRING_FEATURES, dictionary_sizes(dictionaries),
-                                 keep_original=True)
+    dictionaries, sizes = ranked_dictionaries(records, STRING_FEATURES, "asc")
+    indexed = apply_dictionaries(records, dictionaries, STRING_FEATURES, sizes, keep_original=True)
     vf = indexed.select(
         F.col(KEY), F.col("class"), value_array(FEATURES).alias("values"),
         *[F.col(f"{c}__original") for c in STRING_FEATURES],

@@ -16,3 +16,14 @@ def test_positions_match_row_number_with_a_hot_group(spark):
     got = position_within(df, ["g"], [F.col("v").desc()], out="pos")
     expected = df.withColumn("pos", (F.row_number().over(Window.partitionBy("g").orderBy(F.col("v").desc())) - 1).cast("int"))
     assert sorted(map(tuple, got.select("g", "v", "pos").collect())) == sorted(map(tuple, expected.select("g", "v", "pos").collect()))
+
+
+def test_window_and_distributed_rankings_agree(spark, data_dir):
+    from cellweights.operators.indexing import string_dictionaries
+    from cellweights.plans import pairs
+
+    raw = pairs.raw_pairs(spark, data_dir)
+    cols = ["aa_i", "ss_j", "window_i"]
+    by_window = string_dictionaries(raw, cols, "desc")
+    distributed = string_dictionaries(raw, cols, "desc", window_entries=0)
+    assert sorted(map(tuple, by_window.collect())) == sorted(map(tuple, distributed.collect()))
