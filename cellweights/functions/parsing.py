@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 INT_PATTERN = r"^[+-]?[0-9]+\z"
 DOUBLE_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
-TYPE_NAMES = ("int", "bigint", "double", "string")
-
 
 def empty_to_null(field: Column) -> Column:
     """An empty field is NULL."""

@@ -21,11 +21,6 @@ def left_sum(terms: Sequence[Column]) -> Column:
     return total
 
 
-def nan_to_null(c: Column) -> Column:
-    """A double NaN becomes NULL; other values pass through."""
-    return F.when(~F.isnan(c), c)
-
-
 def element(array_col: str | Column, i: int) -> Column:
     """Element ``i`` (0-based) of an array column, NULL when out of range."""
     col = F.col(array_col) if isinstance(array_col, str) else array_col

@@ -2,7 +2,8 @@
 
 Weighting works on the *array layout*: each row carries its features as one
 ``values array<double>`` column, so plans have the same shape for 16 or 600 features
-and every expression is a fixed projection inside whole-stage code generation.
+and each step is one small array expression (``transform``, ``zip_with``,
+``aggregate``) whatever the feature count.
 
 * A cell is one (row, feature) value ``v`` with its own weight ``w``.
 * ``sumTotal`` is the row's sum of values, ``sum`` its sum of ``w * v``; each is added
@@ -21,8 +22,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellweights.functions.keyed import cell_start_state, start_weight
-from cellweights.functions.rows import element, left_sum
 
 SCORE_COLUMNS = ("class", "sum", "sumTotal", "total")
 
@@ -32,11 +31,6 @@ def value_array(cols: Sequence[str]) -> Column:
     return F.array(*[F.col(c).cast("double") for c in cols])
 
 
-def values_of(n_features: int, array_col: str = "values") -> list[Column]:
-    """The elements of an array column as ``n_features`` separate expressions."""
-    return [element(array_col, i) for i in range(n_features)]
-
-
 def array_left_sum(array_col: str | Column) -> Column:
     """Elements of an array added left to right from 0; NULL if any element is NULL."""
     col = F.col(array_col) if isinstance(array_col, str) else array_col
@@ -48,17 +42,6 @@ def raw_row_sum(n_features: int | None = None, array_col: str = "values") -> Col
     return array_left_sum(array_col)
 
 
-def weighted_row_sum(weights: Sequence[Column], values: Sequence[Column]) -> Column:
-    """``sum``: ``w * v`` over the row, left to right; NULL if any term is NULL."""
-    return left_sum([w * v for w, v in zip(weights, values)])
-
-
-def start_weights(key: str, n_features: int, seed: int = 42) -> tuple[list[Column], list[Column]]:
-    """Keyed start state ``x0`` and start weight ``x0 / (2^31 - 1)`` of every cell of a row."""
-    x0 = [cell_start_state(seed, F.col(key), i) for i in range(n_features)]
-    return x0, [start_weight(x) for x in x0]
-
-
 def limit_weights(array_col: str, cut: float) -> Column:
     """:func:`limit_weight` of every element of an array column."""
     return F.transform(F.col(array_col), lambda v: limit_weight(v, cut))
