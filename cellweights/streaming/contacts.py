@@ -9,7 +9,7 @@ query started again on the same folders resumes where it stopped.
 Every query keeps each ``line_id`` once with streaming deduplication: its state holds
 the ids already seen, so a file that lands again, however late, adds nothing.  Nothing
 is dropped for lateness, so there is no watermark and the state grows with the number
-of distinct lines (keep it in a RocksDB state store on large streams).
+of distinct lines; it is kept in the RocksDB state store unless another provider is set.
 
 * :func:`start_ingest` appends every unique non-empty line to one Parquet table through
   the exactly-once file sink, good records and quarantined lines side by side
@@ -38,8 +38,22 @@ from cellweights.sources import landed
 LINE_SCHEMA = "line_id bigint, file_name string, line_no int, written_at timestamp, arrived_at timestamp, line string"
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, checkpointed) unless a provider is set.
+
+    The set of ingested line ids grows with the stream; RocksDB keeps it off the JVM heap.
+    """
+    if spark.conf.get(STATE_PROVIDER_KEY, None) is None:
+        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
+
+
 def landed_lines(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of landed line tables, oldest file first."""
+    use_disk_state(spark)
     reader = spark.readStream.schema(LINE_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
