@@ -116,19 +116,6 @@ INGEST_AND_RANK_SQL = f"""WITH {UNIQUE_LINES}, {CONTACT}, {_PREPARED_FILES},
 {rank_ctes('ir', 'pf_prepared', 'line_id', CONTACT_FEATURES)}
 {ranking_select('ir', len(CONTACT_FEATURES), 90, CONTACT_FEATURES)}"""
 
-STREAM_CLASS_COUNTS_SQL = f"""WITH {UNIQUE_LINES}, {CONTACT}
-SELECT CASE WHEN class = 'negative' THEN 0 ELSE 1 END AS class, count(*)::BIGINT AS n FROM pl_records GROUP BY 1"""
-
-STREAM_COLUMN_EXTREMA_SQL = f"WITH {UNIQUE_LINES}, {CONTACT} " + " UNION ALL ".join(
-    f"SELECT '{c}' AS \"column\", {i}::INT AS position, min({c})::DOUBLE AS min, max({c})::DOUBLE AS max, "
-    f"count({c})::BIGINT AS n FROM pl_records"
-    for i, c in enumerate(CONTACT_NUMERIC)
-)
-
-STREAM_STRING_INDEX_SQL = (
-    f"WITH {UNIQUE_LINES}, {CONTACT}, {dictionary_ctes('ss', 'pl_records', CONTACT_STRINGS)} SELECT * FROM ss_dict"
-)
-
 # ---------------------------------------------------------------- trial files
 
 TRIAL_LINES = "trial_data AS (SELECT * FROM trial_lines WHERE line_no > 0 AND line <> '')"
