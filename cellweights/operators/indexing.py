@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 BROADCAST_DICTIONARY_BYTES = 64 * 1024 * 1024
 # Dictionaries up to this many entries are ranked by a window inside one task per column.
 WINDOW_RANK_ENTRIES = 1_000_000
+# A value held by more rows than this is salted when its dictionary is joined by shuffle.
+HOT_VALUE_ROWS = 1_000_000
 ENTRY_OVERHEAD_BYTES = 48
 
 
@@ -133,12 +135,16 @@ def apply_dictionaries(
     sizes: dict[str, tuple[int, int]] | None = None,
     broadcast_bytes: int = BROADCAST_DICTIONARY_BYTES,
     keep_original: bool = False,
+    hot_rows: int = HOT_VALUE_ROWS,
 ) -> DataFrame:
     """Replace each column in ``cols`` by its rank (double) from ``dictionaries``.
 
-    A dictionary whose measured size is at most ``broadcast_bytes`` is broadcast; a
-    larger one (a near-unique column) is joined by shuffle.  With ``keep_original``
-    the original string is kept as ``<col>__original``.
+    A dictionary whose measured size is at most ``broadcast_bytes`` is broadcast.  A
+    larger one (a near-unique column) is joined by shuffle on ``(value, salt)``: values
+    held by more than ``hot_rows`` rows (the dictionary's own counts tell which) are
+    spread over ``ceil(n / hot_rows)`` salts, their dictionary entries repeated once per
+    salt, so no join task receives more than about ``hot_rows`` rows of one value.
+    With ``keep_original`` the original string is kept as ``<col>__original``.
     """
     if sizes is None:
         sizes = dictionary_sizes(dictionaries)
@@ -146,13 +152,32 @@ def apply_dictionaries(
     original_order = df.columns
     for c in cols:
         d = dictionaries.where(F.col("feature") == F.lit(c)).select(
-            F.col("value").alias(f"_v_{c}"), F.col("idx").cast("double").alias(f"_i_{c}")
+            F.col("value").alias(f"_v_{c}"), F.col("idx").cast("double").alias(f"_i_{c}"), F.col("n").alias(f"_n_{c}")
         )
-        small = sizes.get(c, (0, 0))[1] <= broadcast_bytes
-        d = F.broadcast(d) if small else d
-        out = out.join(d, out[c] == d[f"_v_{c}"], "left")
+        if sizes.get(c, (0, 0))[1] <= broadcast_bytes:
+            out = out.join(F.broadcast(d.drop(f"_n_{c}")), out[c] == F.col(f"_v_{c}"), "left")
+        else:
+            out = _salted_join(out, d, c, hot_rows)
         if keep_original:
             out = out.withColumn(f"{c}__original", F.col(c))
         out = out.withColumn(c, F.col(f"_i_{c}")).drop(f"_v_{c}", f"_i_{c}")
     extra = [f"{c}__original" for c in cols] if keep_original else []
     return out.select(*original_order, *extra)
+
+
+def _salted_join(df: DataFrame, d: DataFrame, c: str, hot_rows: int) -> DataFrame:
+    """Left join of ``df`` with dictionary ``d`` of column ``c`` on ``(value, salt)``."""
+    salts = F.greatest(F.lit(1), F.ceil(F.col(f"_n_{c}") / F.lit(hot_rows))).cast("int")
+    hot = d.where(F.col(f"_n_{c}") > hot_rows).select(F.col(f"_v_{c}").alias(f"_h_{c}"), salts.alias(f"_s_{c}"))
+    # Hot values are few (at most rows / hot_rows of them), so their salt counts are broadcast.
+    tagged = df.join(F.broadcast(hot), df[c] == F.col(f"_h_{c}"), "left").drop(f"_h_{c}")
+    row_salt = F.when(
+        F.col(f"_s_{c}").isNotNull(),
+        F.pmod(F.xxhash64(*[F.col(x) for x in df.columns]), F.col(f"_s_{c}").cast("bigint")),
+    ).otherwise(F.lit(0)).cast("int")
+    tagged = tagged.withColumn(f"_salt_{c}", row_salt).drop(f"_s_{c}")
+    replicated = d.select(
+        f"_v_{c}", f"_i_{c}", F.explode(F.sequence(F.lit(0), salts - 1)).alias(f"_salt_d_{c}")
+    )
+    cond = (tagged[c] == replicated[f"_v_{c}"]) & (tagged[f"_salt_{c}"] == replicated[f"_salt_d_{c}"])
+    return tagged.join(replicated, cond, "left").drop(f"_salt_{c}", f"_salt_d_{c}")

@@ -27,3 +27,26 @@ def test_window_and_distributed_rankings_agree(spark, data_dir):
     by_window = string_dictionaries(raw, cols, "desc")
     distributed = string_dictionaries(raw, cols, "desc", window_entries=0)
     assert sorted(map(tuple, by_window.collect())) == sorted(map(tuple, distributed.collect()))
+
+
+def test_salted_shuffle_join_equals_broadcast(spark, data_dir):
+    from cellweights.operators.indexing import apply_dictionaries, ranked_dictionaries
+    from cellweights.plans import pairs
+
+    raw = pairs.raw_pairs(spark, data_dir)
+    cols = ["ss_i", "aa_j", "window_i"]
+    dictionaries, sizes = ranked_dictionaries(raw, cols)
+    from collections import Counter
+
+    from tests.compare import spark_rows
+
+    broadcast = Counter(spark_rows(apply_dictionaries(raw, dictionaries, cols, sizes)))
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        salted = apply_dictionaries(raw, dictionaries, cols, sizes, broadcast_bytes=0, hot_rows=50)
+        plan = salted._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+        assert Counter(spark_rows(salted)) == broadcast
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
