@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellweights.functions.keyed import bucket_of
-from cellweights.operators.neighbours import squared_distances
+from cellweights.operators.neighbours import k_smallest, squared_distances
 
 TILE_CELLS = 4_000_000
 
@@ -41,7 +41,7 @@ def knn_accuracy(x: np.ndarray, labels: np.ndarray, ids: np.ndarray, members: np
     for s in range(0, len(ids), step):
         d = squared_distances(x[s:s + step], mx)
         d[ids[s:s + step, None] == mid[None, :]] = np.inf
-        order = np.lexsort((np.broadcast_to(mid, d.shape), d), axis=1)[:, :k]
+        order = k_smallest(d, mid, k)
         finite = np.take_along_axis(d, order, axis=1) < np.inf
         votes = np.where(finite, ml[order], np.nan)
         for lab in np.unique(ml):

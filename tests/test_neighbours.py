@@ -153,3 +153,16 @@ def test_knn_with_a_hot_group_of_copies(spark):
     expected = _brute_knn(ids, x, 3)
     got = {r["qid"]: [n["id"] for n in r["neighbours"]] for r in knn(df, 3, block_rows=29, target_cell_rows=40).collect()}
     assert got == expected
+
+
+def test_k_smallest_orders_ties_by_id():
+    from cellweights.operators.neighbours import k_smallest
+
+    rng = np.random.default_rng(0)
+    for _ in range(200):
+        m, n, k = rng.integers(1, 20), rng.integers(1, 20), rng.integers(1, 5)
+        d = rng.integers(0, 3, size=(m, n)).astype(float)
+        d[rng.random((m, n)) < 0.1] = np.inf
+        ids = rng.permutation(500)[:n].astype(np.int64)
+        expected = np.lexsort((np.broadcast_to(ids, d.shape), d), axis=1)[:, :min(k, n)]
+        assert np.array_equal(k_smallest(d, ids, k), expected)
