@@ -166,3 +166,10 @@ def test_k_smallest_orders_ties_by_id():
         ids = rng.permutation(500)[:n].astype(np.int64)
         expected = np.lexsort((np.broadcast_to(ids, d.shape), d), axis=1)[:, :min(k, n)]
         assert np.array_equal(k_smallest(d, ids, k), expected)
+
+
+def test_knn_hot_copies_with_salts(spark, monkeypatch):
+    import cellweights.operators.neighbours as nb
+
+    monkeypatch.setattr(nb, "COPY_SALT_ROWS", 7)
+    test_knn_with_a_hot_group_of_copies(spark)
