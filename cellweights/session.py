@@ -83,7 +83,11 @@ def new_work_path(spark: SparkSession, name: str) -> str:
 
 
 def build_session(app_name: str = "cellweights", master: str | None = None) -> SparkSession:
-    """Session with the settings these jobs expect (AQE on, UTC, no UI)."""
+    """Session with the settings these jobs expect (AQE on, UTC, no UI).
+
+    Checkpoint files of DataFrames that are no longer referenced are cleaned up, so long
+    sessions running many jobs do not accumulate them.
+    """
     builder = (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.adaptive.enabled", "true")
@@ -92,6 +96,7 @@ def build_session(app_name: str = "cellweights", master: str | None = None) -> S
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     if master:
         builder = builder.master(master)

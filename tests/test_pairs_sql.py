@@ -38,3 +38,14 @@ CASES = [
 def test_matches_reference_sql(spark, duck, data_dir, name, sql):
     df = getattr(pairs, name)(spark, data_dir)
     assert_same(df, duck, sql)
+
+
+def test_feature_inventory_follows_the_schema(spark, duck, data_dir):
+    described = duck.execute("DESCRIBE residue_pairs").fetchall()
+    names = {"INTEGER": "int", "BIGINT": "bigint", "DOUBLE": "double", "VARCHAR": "string"}
+    expected = [
+        (name, names[typ], "string" if typ == "VARCHAR" else "numeric")
+        for name, typ, *_ in described if name not in ("pair_id", "chain_id", "class")
+    ]
+    got = [(r["feature"], r["data_type"], r["kind"]) for r in pairs.feature_inventory(spark, data_dir).orderBy("feature_idx").collect()]
+    assert got == expected
