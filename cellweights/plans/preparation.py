@@ -14,6 +14,7 @@ Plan (two scans of the raw table, one join per string feature, one projection):
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,10 +47,15 @@ def prepare_table(
     strings = string_features(df, features)
     numerics = numeric_features(df, features)
 
-    extrema = column_extrema(df, numerics)
     indexed = df
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        # Independent jobs: submitted together, they share the cluster instead of queueing.
+        extrema_job = pool.submit(column_extrema, df, numerics)
+        dictionary_job = pool.submit(ranked_dictionaries, df, strings, string_order) if strings else None
+        extrema = extrema_job.result()
+        if dictionary_job is not None:
+            dictionaries, sizes = dictionary_job.result()
     if strings:
-        dictionaries, sizes = ranked_dictionaries(df, strings, string_order)
         for c in strings:
             entries = sizes.get(c, (0, 0))[0]
             extrema[c] = (0.0, float(entries - 1)) if entries > 0 else (None, None)
