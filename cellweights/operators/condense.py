@@ -43,7 +43,7 @@ def start_rows(rows: DataFrame, features: str = "features") -> DataFrame:
     means = rows.groupBy("bucket", "label").agg(
         F.array(*[F.avg(F.get(F.col(features), F.lit(i))) for i in range(width)]).alias("mean")
     )
-    scored = rows.join(F.broadcast(means), ["bucket", "label"]).withColumn(
+    scored = rows.join(means, ["bucket", "label"]).withColumn(
         "dist", squared_distance_to(features, F.col("mean"))
     )
     best = scored.groupBy("bucket", "label").agg(F.min(F.struct("dist", "vector_id")).alias("b"))
@@ -56,12 +56,11 @@ def _update_nearest(state: DataFrame, members: list, joined_round: int | None =
     With ``joined_round``, the members are also marked as joined in that round.  Members
     are shipped to tasks in chunks of at most ``CHUNK_ROWS`` rows, one pass per chunk.
     """
-    if joined_round is not None and members:
-        ids = [m[0] for m in members]
-        state = state.withColumn(
-            "round", F.when(F.col("vector_id").isin(ids), F.lit(joined_round)).otherwise(F.col("round"))
-        )
-    return nearest_in_set(state, members, bucket_col="bucket") if members else state
+    if not members:
+        return state
+    if joined_round is None:
+        return nearest_in_set(state, members, bucket_col="bucket")
+    return nearest_in_set(state, members, bucket_col="bucket", mark_col="round", mark_value=joined_round)
 
 
 def _joining(state: DataFrame) -> list:
