@@ -5,7 +5,7 @@ NULL and NaN.  The rescaled columns are then one projection with the extrema as
 literals: no join and no shuffle.
 
 * ``minmax``:  ``(x - min) / (max - min)``; a constant column gives 0.0.
-* ``offset``:  ``x - min/max - min``, the formula as the original preparation wrote it
+* ``offset``:  ``x - min/max - min``, the as-written formula kept for parity runs
   (operator precedence makes it a shift by one constant); NULL where ``max = 0``.
 """
 
@@ -48,7 +48,7 @@ def minmax_expr(x: Column, lo: float | None, hi: float | None) -> Column:
 
 
 def offset_expr(x: Column, lo: float | None, hi: float | None) -> Column:
-    """``x - lo/hi - lo`` as written in the original job; NULL where ``hi`` is 0."""
+    """``x - lo/hi - lo``, the as-written formula; NULL where ``hi`` is 0."""
     if lo is None or hi is None or hi == 0:
         return F.lit(None).cast("double")
     return x - F.lit(float(lo)) / F.lit(float(hi)) - F.lit(float(lo))

@@ -80,7 +80,7 @@ def prepare_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_pairs_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preparation with the original formula ``x - min/max - min`` (a constant shift per column)."""
+    """Preparation with the as-written scaling ``x - min/max - min`` (a constant shift per column)."""
     return prepared_pairs(spark, data_dir, "offset")
 
 
@@ -272,7 +272,7 @@ def rank_pair_features_searched(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def rank_pair_features_lagged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Features ranked after 1000 lagged steps per cell, as the original main job ran."""
+    """Features ranked after 1000 fused (lagged) steps per cell."""
     return rank_pairs(spark, data_dir, "lagged", 1000)
 
 

@@ -41,7 +41,8 @@ def prepare_table(
     """``ids…, features…, label``: features as rescaled doubles, label as 0/1 int.
 
     ``scaling`` is ``"minmax"`` (to [0, 1], constant column 0.0) or ``"offset"`` (the
-    original formula ``x - min/max - min``, NULL where ``max = 0``).
+    as-written formula ``x - min/max - min``, kept for parity with earlier runs; NULL where
+    ``max = 0``).
     """
     features = feature_columns(df, label, ids)
     strings = string_features(df, features)
