@@ -108,3 +108,13 @@ def test_resume_job_continues_from_saved_state(spark, data_dir):
     first = {r["feature"]: r["log_product"] for r in pairs.resume_weight_search(spark, data_dir).collect()}
     again = {r["feature"]: r["log_product"] for r in pairs.resume_weight_search(spark, data_dir).collect()}
     assert first == again
+
+
+def test_sliced_batches_give_the_same_states(spark, data_dir, monkeypatch):
+    import cellweights.operators.search as search
+
+    start, cut, _ = _start(spark, data_dir)
+    whole = sorted(spark_rows(advance_states(start, cut, 20, "sequential").select("pair_id", "weight", "res", "x")))
+    monkeypatch.setattr(search, "SLICE_CELLS", 100)
+    sliced = sorted(spark_rows(advance_states(start, cut, 20, "sequential").select("pair_id", "weight", "res", "x")))
+    assert whole == sliced
