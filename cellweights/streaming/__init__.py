@@ -1 +1 @@
-"""Package."""
+"""Structured Streaming jobs over landed contact files."""
