@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from cellweights.functions.keyed import cell_start_state, start_weight
 from cellweights.operators.indexing import apply_dictionaries, ranked_dictionaries, string_dictionaries
 from cellweights.operators.ranking import rank_features, weight_products
+from cellweights.operators.search import advance_states
 from cellweights.operators.weights import array_left_sum, limit_weights, value_array
+from cellweights.plans.weighing import rank_weighted, weighted_layout, with_start_states
 from cellweights.session import new_work_path, read_table
 from cellweights.sources import landed
 from cellweights.sources.parquet import write_and_reload, write_new_parquet
@@ -95,3 +97,22 @@ def trial_row_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-line initial weighted sum, raw sum, gated total and final sum."""
     final, _ = weighted_trials(spark, data_dir)
     return final.select(KEY, "class", "sum0", "sumTotal", "total", "final_sum")
+
+
+def weigh_trial_files_searched(spark: SparkSession, data_dir: str, iterations: int = 1000, k: int = 90,
+                               on_tie: str = "null") -> DataFrame:
+    """Trial features ranked after a per-cell sequential search instead of the closed form.
+
+    Every good line's cells start from their keyed weights and run ``iterations``
+    bisection steps against the trial cut.  With ``on_tie="null"`` a cell whose ``w * v``
+    lands exactly on the cut (or whose value is NULL) loses its weight for good, as the
+    mixed-type weighting variant defines; such cells drop out of the products.  With
+    ``on_tie="redraw"`` the search converges to the closed form of :func:`weigh_trial_files`.
+    """
+    final, cut = weighted_trials(spark, data_dir)
+    rows = final.select(KEY, "class", "values", "sumTotal")
+    start = with_start_states(rows, KEY, len(FEATURES), SEED)
+    states = advance_states(start, cut, iterations, "sequential", on_tie=on_tie)
+    path = new_work_path(spark, "searched-trials")
+    weighted = write_and_reload(spark, weighted_layout(states, KEY), path)
+    return rank_weighted(weighted, len(FEATURES), k, FEATURES)

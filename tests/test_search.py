@@ -118,3 +118,15 @@ def test_sliced_batches_give_the_same_states(spark, data_dir, monkeypatch):
     monkeypatch.setattr(search, "SLICE_CELLS", 100)
     sliced = sorted(spark_rows(advance_states(start, cut, 20, "sequential").select("pair_id", "weight", "res", "x")))
     assert whole == sliced
+
+
+def test_trial_search_converges_or_voids(spark, data_dir):
+    from cellweights.plans import trials
+
+    closed = {r["feature"]: r["log_product"] for r in trials.weigh_trial_files(spark, data_dir).collect()}
+    redraw = {r["feature"]: r["log_product"]
+              for r in trials.weigh_trial_files_searched(spark, data_dir, iterations=300, on_tie="redraw").collect()}
+    for f, v in closed.items():
+        assert redraw[f] == pytest.approx(v, rel=1e-6, abs=1e-9)
+    voided = trials.weigh_trial_files_searched(spark, data_dir, iterations=300).collect()
+    assert len(voided) == len(closed)
