@@ -26,6 +26,8 @@ BROADCAST_DICTIONARY_BYTES = 64 * 1024 * 1024
 WINDOW_RANK_ENTRIES = 1_000_000
 # A value held by more rows than this is salted when its dictionary is joined by shuffle.
 HOT_VALUE_ROWS = 1_000_000
+# Dictionaries up to this many entries become a literal map lookup instead of a join.
+LITERAL_ENTRIES = 10_000
 ENTRY_OVERHEAD_BYTES = 48
 
 
@@ -139,7 +141,9 @@ def apply_dictionaries(
 ) -> DataFrame:
     """Replace each column in ``cols`` by its rank (double) from ``dictionaries``.
 
-    A dictionary whose measured size is at most ``broadcast_bytes`` is broadcast.  A
+    A dictionary of at most ``LITERAL_ENTRIES`` entries becomes a literal map lookup
+    (no join at all).  One whose measured size is at most ``broadcast_bytes`` is
+    broadcast.  A
     larger one (a near-unique column) is joined by shuffle on ``(value, salt)``: values
     held by more than ``hot_rows`` rows (the dictionary's own counts tell which) are
     spread over ``ceil(n / hot_rows)`` salts, their dictionary entries repeated once per
@@ -150,7 +154,14 @@ def apply_dictionaries(
         sizes = dictionary_sizes(dictionaries)
     out = df
     original_order = df.columns
+    literal = [c for c in cols if sizes.get(c, (0, 0))[0] <= LITERAL_ENTRIES]
+    lookups = _literal_lookups(dictionaries, literal)
     for c in cols:
+        if c in lookups:
+            if keep_original:
+                out = out.withColumn(f"{c}__original", F.col(c))
+            out = out.withColumn(c, F.try_element_at(lookups[c], F.col(c)))
+            continue
         d = dictionaries.where(F.col("feature") == F.lit(c)).select(
             F.col("value").alias(f"_v_{c}"), F.col("idx").cast("double").alias(f"_i_{c}"), F.col("n").alias(f"_n_{c}")
         )
@@ -165,6 +176,20 @@ def apply_dictionaries(
     return out.select(*original_order, *extra)
 
 
+def _literal_lookups(dictionaries: DataFrame, cols: Sequence[str]) -> dict[str, Column]:
+    """``{column: map<value, rank>}`` literals for small dictionaries, from one small collect."""
+    if not cols:
+        return {}
+    entries: dict[str, list] = {c: [] for c in cols}
+    rows = dictionaries.where(F.col("feature").isin(list(cols))).select("feature", "value", "idx").collect()
+    for r in rows:
+        entries[r["feature"]] += [F.lit(r["value"]), F.lit(float(r["idx"]))]
+    return {
+        c: (F.create_map(*pairs) if pairs else F.create_map().cast("map<string,double>"))
+        for c, pairs in entries.items()
+    }
+
+
 def _salted_join(df: DataFrame, d: DataFrame, c: str, hot_rows: int) -> DataFrame:
     """Left join of ``df`` with dictionary ``d`` of column ``c`` on ``(value, salt)``."""
     salts = F.greatest(F.lit(1), F.ceil(F.col(f"_n_{c}") / F.lit(hot_rows))).cast("int")
