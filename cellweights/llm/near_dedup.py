@@ -8,8 +8,8 @@ may reach the threshold are confirmed on the full sets.
 
 Pairs are proposed in two rounds, so a group of thousands of near copies costs links in
 proportion to its size.  First every member of a bucket is compared with the bucket's
-smallest document.  Then only members that are still in different components are compared with
-each other, which leaves no proposed pair undecided.
+smallest document.  Then only members that are still in different components are compared, by
+their registers first, which leaves no proposed pair undecided.
 """
 
 from __future__ import annotations
@@ -76,14 +76,19 @@ def registers(sets: list[np.ndarray]) -> np.ndarray:
     return np.take_along_axis(compressed, lender, 1)
 
 
-def estimated_similarity(a: np.ndarray, b: np.ndarray, size_a: int, size_b: int) -> float:
-    """Jaccard similarity from registers, less what chance makes equal.
+def estimated_similarity(a: np.ndarray, b: np.ndarray, size_a: int | np.ndarray, size_b: int | np.ndarray) -> np.ndarray:
+    """Jaccard similarity from (rows of) registers, less what chance makes equal.
 
     Smallest hashes of unrelated sets meet in one cell of equal zeros and mantissa with a
     probability of about 0.68 / 2^mantissa bits times ``size_a size_b / (size_a + size_b)^2``.
     """
     chance = 0.68 / 2**MANTISSA_BITS * size_a * size_b / (size_a + size_b) ** 2
-    return (float(np.mean(a == b)) - chance) / (1 - chance)
+    return (np.mean(a == b, -1) - chance) / (1 - chance)
+
+
+def doubt(similarity: float, size_a: int | np.ndarray, size_b: int | np.ndarray) -> np.ndarray:
+    """Five standard errors of the estimate for sets that are ``similarity`` alike."""
+    return 5 * (similarity * (1 - similarity) / np.minimum(np.minimum(size_a, size_b), REGISTERS)) ** 0.5
 
 
 def _signatures(docs: DataFrame, words: int) -> DataFrame:
@@ -126,7 +131,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.75) -
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
     )
     signed = save(_signatures(texts, words), "signatures")
-    same = signed.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"))
+    same = signed.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"), F.first("n_shingles").alias("size"))
     banded = same.select("first_id", F.posexplode("bands").alias("band", "key"))
     shared = banded.groupBy("band", "key").agg(F.min("first_id").alias("pivot"), F.count(F.lit(1)).alias("n")).where("n > 1")
     buckets = save(banded.join(shared, ["band", "key"]).select("band", "key", "first_id", "pivot"), "buckets")
@@ -140,16 +145,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.75) -
     grouped = buckets.join(tied, buckets["first_id"] == tied["id"], "left").select(
         "band", "key", "first_id", F.coalesce("component", "first_id").alias("component")
     )
-    mixed_buckets = grouped.groupBy("band", "key").agg(F.mode("component").alias("usual"), F.min("component").alias("low"), F.max("component").alias("high"))
-    open_rows = save(grouped.join(mixed_buckets.where("low < high"), ["band", "key"]), "open-buckets")
-    some = open_rows.where("component <> usual").select("band", "key", F.col("first_id").alias("x"), F.col("component").alias("of"))
-    crossing = (
-        open_rows.join(some, ["band", "key"])
-        .where("component <> of")
-        .select(F.least("first_id", "x").alias("a"), F.greatest("first_id", "x").alias("b"))
-        .distinct()
-        .join(stars, ["a", "b"], "left_anti")
-    )
+    mixed_buckets = grouped.groupBy("band", "key").agg(F.mode("component").alias("usual"), F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"))
+    open_rows = save(grouped.join(mixed_buckets.where("low < high"), ["band", "key"]).join(same.drop("digest"), "first_id"), "open-buckets")
+    crossing = _alike(open_rows, similarity).distinct().join(stars, ["a", "b"], "left_anti")
     more = save(_confirmed(crossing, wanted, words, similarity), "links")
     tied = connected_components(links.union(more)) if not more.isEmpty() else tied
 
@@ -159,6 +157,58 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.75) -
     return found.select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
 
 
+def _alike(rows: DataFrame, similarity: float, block_rows: int = 2000) -> DataFrame:
+    """Pairs ``a, b`` of one bucket but different components whose registers allow ``similarity``.
+
+    Members outside a bucket's usual component are compared with all others.  A large bucket is cut
+    into blocks, and only those members visit every block.
+    """
+    blocks = F.ceil(F.col("n") / block_rows).cast("int")
+    own = F.pmod(F.xxhash64("first_id"), blocks).cast("int")
+    rare = F.col("component") != F.col("usual")
+    visits = F.when(rare, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(own))
+    keys = ["band", "key", "block"]
+    placed = rows.select("band", "key", F.explode(visits).alias("block"), own.alias("own"), rare.alias("rare"), "first_id", "component", "size", "bands")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest: list[pa.RecordBatch] = []
+        for batch in batches:
+            bucket = np.stack([batch.column(i).to_numpy() for i in range(3)])
+            cuts = np.flatnonzero((bucket[:, 1:] != bucket[:, :-1]).any(0)) + 1
+            if rest and [c[0].as_py() for c in rest[-1].columns[:3]] != bucket[:, 0].tolist():
+                yield _alike_rows(rest, similarity)
+                rest = []
+            if len(cuts):
+                yield _alike_rows([*rest, batch.slice(0, cuts[-1])], similarity)
+                rest = []
+            rest.append(batch.slice(cuts[-1] if len(cuts) else 0))
+        if rest:
+            yield _alike_rows(rest, similarity)
+
+    return placed.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a long, b long")
+
+
+def _alike_rows(batches: list[pa.RecordBatch], similarity: float) -> pa.RecordBatch:
+    """The pairs of whole, sorted buckets in ``batches``."""
+    table = pa.Table.from_batches(batches)
+    bucket = np.stack([table[name].to_numpy() for name in ("band", "key", "block")])
+    own, rare = table["own"].to_numpy() == bucket[2], table["rare"].to_numpy()
+    ids, component, size = (table[name].to_numpy() for name in ("first_id", "component", "size"))
+    signed = table["bands"].combine_chunks().flatten().to_numpy().view(np.uint16).reshape(len(ids), -1)
+    cuts = np.flatnonzero(np.r_[True, (bucket[:, 1:] != bucket[:, :-1]).any(0), True])
+    ends = np.repeat(cuts[1:], np.diff(cuts))
+    starts = np.repeat(cuts[:-1], np.diff(cuts))
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    for row in np.flatnonzero(rare):
+        others = np.arange(starts[row], ends[row])
+        others = others[own[others] & (component[others] != component[row])]
+        near = estimated_similarity(signed[row], signed[others], size[row], size[others]) >= similarity - doubt(similarity, size[row], size[others])
+        others = ids[others[near]]
+        found.append((np.minimum(others, ids[row]), np.maximum(others, ids[row])))
+    a, b = map(np.concatenate, zip(*found, strict=True))
+    return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
     """The pairs ``a, b`` whose full sets reach ``similarity``."""
     smaller = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
@@ -178,8 +228,8 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, similarity: float
                         last = a[row]
                         (one,) = shingle_sets(next(texts_of(batch.select([0, 1]).slice(row, 1))), words)
                         signed = registers([one])
-                    doubt = 5 * (similarity * (1 - similarity) / min(len(one), len(other), REGISTERS)) ** 0.5
-                    near = estimated_similarity(signed[0], other_signed, len(one), len(other)) >= similarity - doubt
+                    estimate = estimated_similarity(signed[0], other_signed, len(one), len(other))
+                    near = bool(estimate >= similarity - doubt(similarity, len(one), len(other)))
                     if near:
                         common = len(one) + len(other) - len(np.union1d(one, other))
                         near = common >= similarity * (len(one) + len(other) - common)
