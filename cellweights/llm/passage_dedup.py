@@ -32,7 +32,7 @@ from cellweights.llm.words import Texts, mixed, span_hashes, texts_of
 from cellweights.session import new_work_path
 
 ANCHOR = 16
-HELD_BYTES = 64 << 20
+HELD_BYTES = 24 << 20
 BLOCK_BYTES = 1 << 20
 STRETCHES = "shard int, anchors binary, lengths binary, bytes binary, docs binary, shared binary"
 NOWHERE = np.iinfo(np.int64).max

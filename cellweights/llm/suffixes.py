@@ -18,7 +18,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     key = np.zeros(n, np.uint64)
     for i in range(7):
         key = key << np.uint64(9) | digits[i : i + n]
-    order = np.argsort(key, kind="stable")
+    order = np.argsort(key)
     ranks = np.zeros(2 * n + 8, np.int64)
 
     def rank(places: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -32,13 +32,13 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     while len(tied):
         suffixes = order[tied]
         keys = ranks[suffixes] << 31 | ranks[np.minimum(suffixes + compared, n)]
-        sort = np.argsort(keys, kind="stable")
+        sort = np.argsort(keys)
         order[tied] = suffixes[sort]
         tied, compared = rank(tied, keys[sort]), 2 * compared
     return order
 
 
-def common_prefixes(text: np.ndarray, order: np.ndarray, lanes: int = 4096) -> np.ndarray:
+def common_prefixes(text: np.ndarray, order: np.ndarray, lanes: int | None = None) -> np.ndarray:
     """For each place of the suffix array ``order``, the bytes shared with the suffix before it.
 
     Kasai's method: going through the text, a suffix shares at most one byte less than the one
@@ -46,6 +46,7 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, lanes: int = 4096) -> n
     the text advance side by side.
     """
     n = len(text)
+    lanes = lanes or max(64, n // 512)
     before = np.full(n, n)
     before[order[1:]] = order[:-1]
     padded = np.r_[text.astype(np.int16), np.full(1, -1, np.int16)]

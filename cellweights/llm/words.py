@@ -23,7 +23,7 @@ class Texts(NamedTuple):
     offsets: np.ndarray
 
 
-def texts_of(batch: pa.RecordBatch, most_bytes: int = 1 << 21) -> Iterator[Texts]:
+def texts_of(batch: pa.RecordBatch, most_bytes: int = 1 << 20) -> Iterator[Texts]:
     """Column 0 and the texts of column 1 (without NULLs) in slices of about ``most_bytes``.
 
     A longer text is a slice of its own.
