@@ -75,7 +75,7 @@ def balanced_parts(x: np.ndarray, graph: np.ndarray, parts: int, rounds: int = 1
 def fit_router(x: np.ndarray, parts: int, k: int = 10, recall: float = 0.97, width: int = 128, epochs: int = 25, seed: int = 3) -> Router:
     """Router over ``parts`` parts, learned from the rows of ``x``.
 
-    An eighth of the rows is kept apart.  ``probes`` is the least number of parts that holds
+    An eighth of the rows, at most 512, is kept apart.  ``probes`` is the least number of parts that holds
     ``recall`` of their ``k`` nearest neighbours in the sample.  With too few rows to learn from,
     every query visits every part.
     """
@@ -87,7 +87,8 @@ def fit_router(x: np.ndarray, parts: int, k: int = 10, recall: float = 0.97, wid
     if parts == 1 or len(x) < 16 * k:
         return Router(mean, scale, *weights, probes=parts)
     order = rng.permutation(len(x))
-    held, learned = order[: len(x) // 8], order[len(x) // 8 :]
+    apart = min(len(x) // 8, 512)
+    held, learned = order[:apart], order[apart:]
     graph = neighbour_graph(x[learned], k)
     labels = balanced_parts(x[learned], graph, parts)
     wanted = np.eye(parts)[labels[graph]].mean(1) * 0.7 + np.eye(parts)[labels] * 0.3
