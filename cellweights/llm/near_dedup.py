@@ -6,10 +6,11 @@ zeros and the mantissa bits that follow.  Bands of registers propose pairs, the
 equal registers, corrected for chance collisions, estimates their similarity, and pairs that
 may reach the threshold are confirmed on the full sets.
 
-Pairs are proposed in two rounds, so a group of thousands of near copies costs links in
+Pairs are tested in three rounds, so a group of thousands of near copies costs tests in
 proportion to its size.  First every member of a bucket is compared with the bucket's
-smallest document.  Then only members that are still in different components are compared, by
-their registers first, which leaves no proposed pair undecided.
+smallest document, then with the member of another component whose registers are most like its
+own.  Last come all pairs that are still in different components and whose registers allow
+a link, which leaves none undecided.
 """
 
 from __future__ import annotations
@@ -139,17 +140,22 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.75) -
     proposed = buckets.select("first_id").distinct().withColumnRenamed("first_id", "doc_id")
     wanted = save(texts.join(proposed, "doc_id", "left_semi"), "proposed-texts")
     stars = buckets.where("first_id > pivot").select(F.col("pivot").alias("a"), F.col("first_id").alias("b")).distinct()
-    links = save(_confirmed(stars, wanted, words, similarity), "links")
+    tested, links = stars, save(_confirmed(stars, wanted, words, similarity), "links")
     tied = connected_components(links)
-
-    grouped = buckets.join(tied, buckets["first_id"] == tied["id"], "left").select(
-        "band", "key", "first_id", F.coalesce("component", "first_id").alias("component")
-    )
-    mixed_buckets = grouped.groupBy("band", "key").agg(F.mode("component").alias("usual"), F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"))
-    open_rows = save(grouped.join(mixed_buckets.where("low < high"), ["band", "key"]).join(same.drop("digest"), "first_id"), "open-buckets")
-    crossing = _alike(open_rows, similarity).distinct().join(stars, ["a", "b"], "left_anti")
-    more = save(_confirmed(crossing, wanted, words, similarity), "links")
-    tied = connected_components(links.union(more)) if not more.isEmpty() else tied
+    for nearest_only in (True, False):
+        grouped = buckets.join(tied, buckets["first_id"] == tied["id"], "left").select(
+            "band", "key", "first_id", F.coalesce("component", "first_id").alias("component")
+        )
+        several = grouped.groupBy("band", "key").agg(
+            F.mode("component").alias("usual"), F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n")
+        )
+        open_rows = grouped.join(several.where("low < high"), ["band", "key"]).join(same.drop("digest"), "first_id")
+        alike = _alike(save(open_rows, "open-buckets"), similarity, nearest_only)
+        pairs = save(alike.distinct().join(tested, ["a", "b"], "left_anti"), "pairs")
+        more = save(_confirmed(pairs, wanted, words, similarity), "links")
+        if not more.isEmpty():
+            tied = connected_components(links.union(more))
+        tested, links = tested.union(pairs), links.union(more)
 
     first = same.select("digest", "first_id").join(tied, same["first_id"] == tied["id"], "left")
     found = signed.join(first.select("digest", F.coalesce("component", "first_id").alias("component")), "digest", "left")
@@ -157,11 +163,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.75) -
     return found.select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
 
 
-def _alike(rows: DataFrame, similarity: float, block_rows: int = 2000) -> DataFrame:
+def _alike(rows: DataFrame, similarity: float, nearest_only: bool, block_rows: int = 2000) -> DataFrame:
     """Pairs ``a, b`` of one bucket but different components whose registers allow ``similarity``.
 
     Members outside a bucket's usual component are compared with all others.  A large bucket is cut
-    into blocks, and only those members visit every block.
+    into blocks, and only those members visit every block.  With ``nearest_only``, each names just the
+    member of a block that seems most similar.
     """
     blocks = F.ceil(F.col("n") / block_rows).cast("int")
     own = F.pmod(F.xxhash64("first_id"), blocks).cast("int")
@@ -176,19 +183,19 @@ def _alike(rows: DataFrame, similarity: float, block_rows: int = 2000) -> DataFr
             bucket = np.stack([batch.column(i).to_numpy() for i in range(3)])
             cuts = np.flatnonzero((bucket[:, 1:] != bucket[:, :-1]).any(0)) + 1
             if rest and [c[0].as_py() for c in rest[-1].columns[:3]] != bucket[:, 0].tolist():
-                yield _alike_rows(rest, similarity)
+                yield _alike_rows(rest, similarity, nearest_only)
                 rest = []
             if len(cuts):
-                yield _alike_rows([*rest, batch.slice(0, cuts[-1])], similarity)
+                yield _alike_rows([*rest, batch.slice(0, cuts[-1])], similarity, nearest_only)
                 rest = []
             rest.append(batch.slice(cuts[-1] if len(cuts) else 0))
         if rest:
-            yield _alike_rows(rest, similarity)
+            yield _alike_rows(rest, similarity, nearest_only)
 
     return placed.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a long, b long")
 
 
-def _alike_rows(batches: list[pa.RecordBatch], similarity: float) -> pa.RecordBatch:
+def _alike_rows(batches: list[pa.RecordBatch], similarity: float, nearest_only: bool) -> pa.RecordBatch:
     """The pairs of whole, sorted buckets in ``batches``."""
     table = pa.Table.from_batches(batches)
     bucket = np.stack([table[name].to_numpy() for name in ("band", "key", "block")])
@@ -202,7 +209,10 @@ def _alike_rows(batches: list[pa.RecordBatch], similarity: float) -> pa.RecordBa
     for row in np.flatnonzero(rare):
         others = np.arange(starts[row], ends[row])
         others = others[own[others] & (component[others] != component[row])]
-        near = estimated_similarity(signed[row], signed[others], size[row], size[others]) >= similarity - doubt(similarity, size[row], size[others])
+        estimate = estimated_similarity(signed[row], signed[others], size[row], size[others])
+        near = np.flatnonzero(estimate >= similarity - doubt(similarity, size[row], size[others]))
+        if nearest_only and len(near):
+            near = near[[np.argmax(estimate[near])]]
         others = ids[others[near]]
         found.append((np.minimum(others, ids[row]), np.maximum(others, ids[row])))
     a, b = map(np.concatenate, zip(*found, strict=True))
