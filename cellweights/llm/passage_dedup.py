@@ -182,7 +182,8 @@ def _compare_stretches(texts: DataFrame, length: int, folder: str, shards: int)
         text, ends = read("bytes", np.uint8), np.cumsum(read("lengths", np.uint32), dtype=np.int64)
         starts = np.r_[0, ends[:-1]]
         anchors, docs, shared = long(b"".join(table["anchors"].to_pylist())), read("docs", np.int64), read("shared", bool)
-        keys = span_hashes(text, starts, ends)
+        some = range(0, len(ends), 10_000)
+        keys = np.concatenate([span_hashes(text[starts[i] : ends[i : i + 10_000][-1]], starts[i : i + 10_000] - starts[i], ends[i : i + 10_000] - starts[i]) for i in some])
         first, several = _first_of_each(keys, docs)
         np.logical_or.at(several, np.searchsorted(keys[first], keys), shared)
         _, variant, variants = np.unique(anchors[first], return_inverse=True, return_counts=True)
