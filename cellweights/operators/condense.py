@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from cellweights.functions.keyed import key_hash, key_text
 from cellweights.operators.neighbours import CHUNK_ROWS, nearest_in_set, rows_of, with_empty_nearest
+from cellweights.session import checkpointed
 
 
 def squared_distance_to(features: str, point: F.Column) -> F.Column:
@@ -89,14 +90,14 @@ def fcnn(rows: DataFrame, seed: int = 42, max_rounds: int | None = None) -> Data
     start = base.join(start_ids, "vector_id")
     members = rows_of(start, "vector_id", "label", "bucket", "features")
     state = with_empty_nearest(base).withColumn("round", F.lit(None).cast("int"))
-    state = _update_nearest(state, members, joined_round=0).checkpoint(eager=True)
+    state = _update_nearest(state, members, joined_round=0).transform(checkpointed)
     r = 0
     while max_rounds is None or r < max_rounds:
         joining = _joining(state)
         if not joining:
             break
         r += 1
-        state = _update_nearest(state, joining, joined_round=r).checkpoint(eager=True)
+        state = _update_nearest(state, joining, joined_round=r).transform(checkpointed)
     return state.where(F.col("round").isNotNull()).select("vector_id", "label", "bucket", "round")
 
 

@@ -20,14 +20,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellweights.session import checkpointed
+
 # Dictionaries up to this many bytes (values plus per-entry overhead) are broadcast.
 BROADCAST_DICTIONARY_BYTES = 64 * 1024 * 1024
 # Dictionaries up to this many entries are ranked by a window inside one task per column.
 WINDOW_RANK_ENTRIES = 1_000_000
 # A value held by more rows than this is salted when its dictionary is joined by shuffle.
 HOT_VALUE_ROWS = 1_000_000
-# Dictionaries up to this many entries become a literal map lookup instead of a join.
-LITERAL_ENTRIES = 10_000
 ENTRY_OVERHEAD_BYTES = 48
 
 
@@ -48,7 +48,7 @@ def position_within(
         .sortWithinPartitions(*keys)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("bigint"), 33))
-        .checkpoint(eager=True)
+        .transform(checkpointed)
     )
     counts = tagged.groupBy("_pid", *group_cols).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first")
@@ -96,7 +96,7 @@ def ranked_dictionaries(
     """
     if order not in ("desc", "asc"):
         raise ValueError("order must be 'desc' or 'asc'")
-    counts = value_counts(df, cols).checkpoint(eager=True)
+    counts = value_counts(df, cols).transform(checkpointed)
     sizes = dictionary_sizes(counts)
     by_count = F.col("n").desc() if order == "desc" else F.col("n").asc()
     largest = max((entries for entries, _ in sizes.values()), default=0)
@@ -105,7 +105,7 @@ def ranked_dictionaries(
         ranked = counts.withColumn("idx", (F.row_number().over(w) - 1).cast("int"))
     else:
         ranked = position_within(counts, ["feature"], [by_count, F.col("value").asc()], out="idx")
-    return ranked.select("feature", "value", "n", "idx").checkpoint(eager=True), sizes
+    return ranked.select("feature", "value", "n", "idx").transform(checkpointed), sizes
 
 
 def string_dictionaries(df: DataFrame, cols: Sequence[str], order: str = "desc",
@@ -141,10 +141,7 @@ def apply_dictionaries(
 ) -> DataFrame:
     """Replace each column in ``cols`` by its rank (double) from ``dictionaries``.
 
-    A dictionary of at most ``LITERAL_ENTRIES`` entries becomes a literal map lookup
-    (no join at all).  One whose measured size is at most ``broadcast_bytes`` is
-    broadcast.  A
-    larger one (a near-unique column) is joined by shuffle on ``(value, salt)``: values
+    A dictionary whose measured size is at most ``broadcast_bytes`` is broadcast.  A larger one (a near-unique column) is joined by shuffle on ``(value, salt)``: values
     held by more than ``hot_rows`` rows (the dictionary's own counts tell which) are
     spread over ``ceil(n / hot_rows)`` salts, their dictionary entries repeated once per
     salt, so no join task receives more than about ``hot_rows`` rows of one value.
@@ -154,14 +151,7 @@ def apply_dictionaries(
         sizes = dictionary_sizes(dictionaries)
     out = df
     original_order = df.columns
-    literal = [c for c in cols if sizes.get(c, (0, 0))[0] <= LITERAL_ENTRIES]
-    lookups = _literal_lookups(dictionaries, literal)
     for c in cols:
-        if c in lookups:
-            if keep_original:
-                out = out.withColumn(f"{c}__original", F.col(c))
-            out = out.withColumn(c, F.try_element_at(lookups[c], F.col(c)))
-            continue
         d = dictionaries.where(F.col("feature") == F.lit(c)).select(
             F.col("value").alias(f"_v_{c}"), F.col("idx").cast("double").alias(f"_i_{c}"), F.col("n").alias(f"_n_{c}")
         )
@@ -176,29 +166,16 @@ def apply_dictionaries(
     return out.select(*original_order, *extra)
 
 
-def _literal_lookups(dictionaries: DataFrame, cols: Sequence[str]) -> dict[str, Column]:
-    """``{column: map<value, rank>}`` literals for small dictionaries, from one small collect."""
-    if not cols:
-        return {}
-    entries: dict[str, list] = {c: [] for c in cols}
-    rows = dictionaries.where(F.col("feature").isin(list(cols))).select("feature", "value", "idx").collect()
-    for r in rows:
-        entries[r["feature"]] += [F.lit(r["value"]), F.lit(float(r["idx"]))]
-    return {
-        c: (F.create_map(*pairs) if pairs else F.create_map().cast("map<string,double>"))
-        for c, pairs in entries.items()
-    }
-
-
 def _salted_join(df: DataFrame, d: DataFrame, c: str, hot_rows: int) -> DataFrame:
     """Left join of ``df`` with dictionary ``d`` of column ``c`` on ``(value, salt)``."""
     salts = F.greatest(F.lit(1), F.ceil(F.col(f"_n_{c}") / F.lit(hot_rows))).cast("int")
     hot = d.where(F.col(f"_n_{c}") > hot_rows).select(F.col(f"_v_{c}").alias(f"_h_{c}"), salts.alias(f"_s_{c}"))
     # Hot values are few (at most rows / hot_rows of them), so their salt counts are broadcast.
     tagged = df.join(F.broadcast(hot), df[c] == F.col(f"_h_{c}"), "left").drop(f"_h_{c}")
-    row_salt = F.when(
-        F.col(f"_s_{c}").isNotNull(),
-        F.pmod(F.xxhash64(*[F.col(x) for x in df.columns]), F.col(f"_s_{c}").cast("bigint")),
+    # NULL matches nothing, so its rows may go anywhere: they are spread by their other columns.
+    spread = F.xxhash64(*[F.col(x) for x in df.columns])
+    row_salt = F.when(tagged[c].isNull(), F.pmod(spread, F.lit(1 << 20))).when(
+        F.col(f"_s_{c}").isNotNull(), F.pmod(spread, F.col(f"_s_{c}").cast("bigint"))
     ).otherwise(F.lit(0)).cast("int")
     tagged = tagged.withColumn(f"_salt_{c}", row_salt).drop(f"_s_{c}")
     replicated = d.select(

@@ -289,16 +289,17 @@ def resume_weight_search(spark: SparkSession, data_dir: str, state_dir: str | No
                          iterations: int = 1000, every: int = 100) -> DataFrame:
     """Main job with a 1000-step sequential search that saves its state every 100 steps.
 
-    The state folder is named from the input folder, the seed, the step count, the cut
-    and the kept row count, under the configured checkpoint folder, so running the job
-    again after a stop continues from the last saved state and ends with the same values
-    as an uninterrupted run.
+    The state folder is named from the seed, the step count, the cut and a fingerprint of
+    all kept cells, under the configured checkpoint folder.  Running the job again after a
+    stop continues from the last saved state and ends with the same values as an
+    uninterrupted run, and changed input starts a search of its own.
     """
     kept, bal, features = _kept(spark, data_dir)
     cut = bal.stats.require_positive_cut()
     if state_dir is None:
-        n_kept = kept.count()
-        key = hashlib.sha256(f"{data_dir}|{SEED}|{iterations}|{cut!r}|{n_kept}".encode()).hexdigest()[:16]
+        row = F.xxhash64(*kept.columns)
+        marks = kept.agg(F.count(F.lit(1)), F.bit_xor(row), F.sum(F.pmod(row, F.lit(1 << 31)))).first()
+        key = hashlib.sha256(f"{SEED}|{iterations}|{cut!r}|{tuple(marks)}".encode()).hexdigest()[:16]
         state_dir = stable_work_path(spark, f"search-state-{key}")
     start = with_start_states(kept, KEY, len(features), SEED)
     final = resumable_search(spark, start, cut, iterations, "sequential", state_dir, every)

@@ -64,17 +64,21 @@ def work_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed and saved in the shared folder of :func:`work_root`, its lineage cut."""
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def stable_work_path(spark: SparkSession, name: str) -> str:
     """A path under the configured checkpoint folder that is the same for every application.
 
-    ``SparkContext`` checkpoints go to a fresh subfolder per application; state that a
-    restarted application must find again (a long search) lives directly under the
-    configured ``spark.checkpoint.dir`` instead, under a name the caller derives from
-    its inputs.  Without that setting the per-application folder is used.
+    ``SparkContext`` checkpoints go to a fresh subfolder per application.  State that a
+    restarted application must find again (a long search) lies beside it, directly in the
+    folder named by ``spark.checkpoint.dir`` or ``setCheckpointDir``, under a name the caller
+    derives from its inputs.
     """
-    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    base = configured.rstrip("/") if configured else work_root(spark)
-    return f"{base}/{name}"
+    return f"{work_root(spark).rsplit('/', 1)[0]}/{name}"
 
 
 def new_work_path(spark: SparkSession, name: str) -> str:

@@ -52,9 +52,13 @@ def use_disk_state(spark: SparkSession) -> None:
 
 
 def landed_lines(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of landed line tables, oldest file first."""
+    """Stream of landed line tables, oldest file first.
+
+    A file counts however old its modification time is: by default the file source would
+    silently skip one that is a week older than the newest file seen.
+    """
     use_disk_state(spark)
-    reader = spark.readStream.schema(LINE_SCHEMA).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(LINE_SCHEMA).option("recursiveFileLookup", "true").option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(landing_dir)

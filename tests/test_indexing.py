@@ -50,3 +50,21 @@ def test_salted_shuffle_join_equals_broadcast(spark, data_dir):
         assert Counter(spark_rows(salted)) == broadcast
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_null_rows_are_spread_in_the_shuffle_join(spark):
+    from cellweights.operators.indexing import apply_dictionaries, ranked_dictionaries
+
+    df = spark.range(9000).select("id", F.when(F.col("id") % 3 > 0, F.concat(F.lit("v"), F.col("id") % 500)).alias("value"))
+    dictionaries, sizes = ranked_dictionaries(df, ["value"])
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        joined = apply_dictionaries(df, dictionaries, ["value"], sizes, broadcast_bytes=0)
+        tasks = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert sum(tasks) == 9000 and max(tasks) < 2 * 9000 / 8

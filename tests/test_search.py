@@ -104,10 +104,26 @@ def test_plan_size_does_not_grow_with_steps(spark, data_dir):
     assert "BatchEvalPython" not in plan._jdf.queryExecution().executedPlan().toString()
 
 
-def test_resume_job_continues_from_saved_state(spark, data_dir):
-    first = {r["feature"]: r["log_product"] for r in pairs.resume_weight_search(spark, data_dir).collect()}
-    again = {r["feature"]: r["log_product"] for r in pairs.resume_weight_search(spark, data_dir).collect()}
-    assert first == again
+def test_resume_job_continues_only_with_its_own_input(spark, data_dir, tmp_path, monkeypatch):
+    """A finished search is not repeated, one cut short does the rest, changed rows start anew."""
+    from pyspark.sql import functions as F
+
+    import cellweights.operators.resumable as resumable
+
+    steps = []
+    advance_really = resumable.advance_states
+    monkeypatch.setattr(resumable, "advance_states", lambda s, c, n, m: steps.append(n) or advance_really(s, c, n, m))
+    table = spark.read.parquet(f"{data_dir}/residue_pairs.parquet")
+    table.write.parquet(str(tmp_path / "residue_pairs.parquet"))
+    products = lambda job: {r["feature"]: r["log_product"] for r in job(spark, str(tmp_path)).collect()}
+    first = products(pairs.resume_weight_search)
+    assert steps == [100] * 10
+    assert products(pairs.resume_weight_search) == first and len(steps) == 10
+    changed = table.withColumn("mutual_info", F.col("mutual_info") * F.col("mutual_info"))
+    changed.write.mode("overwrite").parquet(str(tmp_path / "residue_pairs.parquet"))
+    spark.catalog.clearCache()
+    assert products(pairs.resume_weight_search) == pytest.approx(products(pairs.rank_pair_features), rel=1e-6)
+    assert len(steps) == 20
 
 
 def test_sliced_batches_give_the_same_states(spark, data_dir, monkeypatch):
