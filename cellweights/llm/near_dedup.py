@@ -9,7 +9,8 @@ may reach the threshold are confirmed on the full sets.
 Pairs are proposed in two rounds, so a group of thousands of near copies costs links in
 proportion to its size.  First every member of a bucket is compared with the bucket's
 smallest document.  Then only members that are still in different components are compared, by
-their registers first, which leaves no proposed pair undecided.
+their registers first and then by finer ones, so that few pairs below the threshold reach the
+full sets and no proposed pair stays undecided.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ BUCKET_BITS = 7
 REGISTERS = 1 << BUCKET_BITS
 MANTISSA_BITS = 10
 PER_BAND = 4
+#: Bucket bits of the finer registers: most shingles of a document of ordinary length have one to themselves.
+FINE_BITS = 11
 #: For every register, the order in which it borrows from others while its bucket is empty.
 BORROWED = np.stack([np.r_[i, np.random.default_rng(i).permutation(np.delete(np.arange(REGISTERS), i))] for i in range(REGISTERS)])
 
@@ -58,32 +61,41 @@ def shingle_sets(texts: Texts, words: int) -> list[np.ndarray]:
     return sets
 
 
-def registers(sets: list[np.ndarray]) -> np.ndarray:
-    """One row of 16-bit registers per set; a row of an empty set means nothing."""
-    edges = np.arange(1, REGISTERS, dtype=np.uint64) << np.uint64(64 - BUCKET_BITS)
-    least, filled = np.zeros((len(sets), REGISTERS), np.uint64), np.zeros((len(sets), REGISTERS), bool)
-    for row, hashes in enumerate(sets):
-        if len(hashes):
-            cuts = np.r_[0, np.searchsorted(hashes, edges), len(hashes)]
-            filled[row] = cuts[1:] > cuts[:-1]
-            least[row] = hashes[np.minimum(cuts[:-1], len(hashes) - 1)]
-    rest = least << np.uint64(BUCKET_BITS)
+def sparse_registers(sets: list[np.ndarray], bits: int) -> np.ndarray:
+    """One row of 2^bits 16-bit registers per set, 0 where a bucket is empty."""
+    hashes = np.concatenate([np.zeros(0, np.uint64), *sets])
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    bucket = (hashes >> np.uint64(64 - bits)).astype(np.int64)
+    least = np.flatnonzero(np.diff(row << bits | bucket, prepend=-1))
+    rest = hashes[least] << np.uint64(bits)
     zeros = 53 - np.frexp((rest >> np.uint64(11)).astype(np.float64))[1]
     zeros = np.where(rest >> np.uint64(11) == 0, 53, zeros).astype(np.uint64)
     mantissa = (rest << (zeros + np.uint64(1))) >> np.uint64(64 - MANTISSA_BITS)
-    compressed = (zeros << np.uint64(MANTISSA_BITS) | mantissa).astype(np.uint16)
-    lender = BORROWED[np.arange(REGISTERS), filled[:, BORROWED].argmax(2)]
-    return np.take_along_axis(compressed, lender, 1)
+    found = np.zeros((len(sets), 1 << bits), np.uint16)
+    found[row[least], bucket[least]] = (zeros << np.uint64(MANTISSA_BITS) | mantissa) + np.uint64(1)
+    return found
 
 
-def estimated_similarity(a: np.ndarray, b: np.ndarray, size_a: int | np.ndarray, size_b: int | np.ndarray) -> np.ndarray:
-    """Jaccard similarity from (rows of) registers, less what chance makes equal.
+def registers(sets: list[np.ndarray]) -> np.ndarray:
+    """One row of 16-bit registers per set, empty buckets filled from others; a row of an empty set is 0."""
+    found = sparse_registers(sets, BUCKET_BITS)
+    lender = BORROWED[np.arange(REGISTERS), (found > 0)[:, BORROWED].argmax(2)]
+    return np.take_along_axis(found, lender, 1)
+
+
+def chance(size_a: int | np.ndarray, size_b: int | np.ndarray) -> float | np.ndarray:
+    """The share of registers that are equal for unrelated sets.
 
-    Smallest hashes of unrelated sets meet in one cell of equal zeros and mantissa with a
-    probability of about 0.68 / 2^mantissa bits times ``size_a size_b / (size_a + size_b)^2``.
+    Their smallest hashes meet in one cell of equal zeros and mantissa with a probability of
+    about 0.68 / 2^mantissa bits times ``size_a size_b / (size_a + size_b)^2``.
     """
-    chance = 0.68 / 2**MANTISSA_BITS * size_a * size_b / (size_a + size_b) ** 2
-    return (np.mean(a == b, -1) - chance) / (1 - chance)
+    return 0.68 / 2**MANTISSA_BITS * size_a * size_b / (size_a + size_b) ** 2
+
+
+def estimated_similarity(a: np.ndarray, b: np.ndarray, size_a: int | np.ndarray, size_b: int | np.ndarray) -> np.ndarray:
+    """Jaccard similarity from (rows of) registers, less what chance makes equal."""
+    by_chance = chance(size_a, size_b)
+    return (np.mean(a == b, -1) - by_chance) / (1 - by_chance)
 
 
 def doubt(similarity: float, size_a: int | np.ndarray, size_b: int | np.ndarray) -> np.ndarray:
@@ -91,6 +103,21 @@ def doubt(similarity: float, size_a: int | np.ndarray, size_b: int | np.ndarray)
     return 5 * (similarity * (1 - similarity) / np.minimum(np.minimum(size_a, size_b), REGISTERS)) ** 0.5
 
 
+def finely_alike(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, similarity: float) -> np.ndarray:
+    """Whether sets with (rows of) sparse registers ``a`` and ``b`` may be ``similarity`` alike.
+
+    The registers in use hold a draw without replacement from the union of both sets, so the
+    standard error shrinks to nothing as every shingle gets a register of its own.  Allowed are
+    five standard errors and one register, which also covers the correction for chance.
+    """
+    used = np.count_nonzero(a | b, -1)
+    by_chance = chance(size_a, size_b)
+    estimate = (np.count_nonzero((a == b) & (a > 0), -1) / used - by_chance) / (1 - by_chance)
+    union = np.maximum((size_a + size_b) / (1 + similarity), used)
+    error = (similarity * (1 - similarity) / used * (union - used) / np.maximum(union - 1, 1)) ** 0.5
+    return estimate >= similarity - 5 * error - 1 / used
+
+
 def _signatures(docs: DataFrame, words: int) -> DataFrame:
     """``doc_id, n_shingles, digest`` of the set and its registers as ``bands`` of four each."""
 
@@ -147,7 +174,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.75) -
     )
     mixed_buckets = grouped.groupBy("band", "key").agg(F.mode("component").alias("usual"), F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"))
     open_rows = save(grouped.join(mixed_buckets.where("low < high"), ["band", "key"]).join(same.drop("digest"), "first_id"), "open-buckets")
-    crossing = _alike(open_rows, similarity).distinct().join(stars, ["a", "b"], "left_anti")
+    fine = _fine_registers(wanted.join(open_rows.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi"), words)
+    crossing = _alike(open_rows.join(fine, "first_id"), similarity).join(stars, ["a", "b"], "left_anti")
     more = save(_confirmed(crossing, wanted, words, similarity), "links")
     tied = connected_components(links.union(more)) if not more.isEmpty() else tied
 
@@ -157,18 +185,31 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.75) -
     return found.select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
 
 
+def _fine_registers(texts: DataFrame, words: int) -> DataFrame:
+    """``first_id, fine``: the sparse registers of every text, as bytes."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some in texts_of(batch):
+                fine = [row.tobytes() for row in sparse_registers(shingle_sets(some, words), FINE_BITS)]
+                yield pa.RecordBatch.from_arrays([pa.array(some.ids, pa.int64()), pa.array(fine, pa.binary())], ["first_id", "fine"])
+
+    return texts.select("doc_id", "text").mapInArrow(sign, "first_id long, fine binary")
+
+
 def _alike(rows: DataFrame, similarity: float, block_rows: int = 2000) -> DataFrame:
     """Pairs ``a, b`` of one bucket but different components whose registers allow ``similarity``.
 
     Members outside a bucket's usual component are compared with all others.  A large bucket is cut
-    into blocks, and only those members visit every block.
+    into blocks, and only those members visit every block.  A pair that shares several buckets
+    is compared in the first of them.
     """
     blocks = F.ceil(F.col("n") / block_rows).cast("int")
     own = F.pmod(F.xxhash64("first_id"), blocks).cast("int")
     rare = F.col("component") != F.col("usual")
     visits = F.when(rare, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(own))
     keys = ["band", "key", "block"]
-    placed = rows.select("band", "key", F.explode(visits).alias("block"), own.alias("own"), rare.alias("rare"), "first_id", "component", "size", "bands")
+    placed = rows.select("band", "key", F.explode(visits).alias("block"), own.alias("own"), rare.alias("rare"), "first_id", "component", "size", "bands", "fine")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest: list[pa.RecordBatch] = []
@@ -194,16 +235,20 @@ def _alike_rows(batches: list[pa.RecordBatch], similarity: float) -> pa.RecordBa
     bucket = np.stack([table[name].to_numpy() for name in ("band", "key", "block")])
     own, rare = table["own"].to_numpy() == bucket[2], table["rare"].to_numpy()
     ids, component, size = (table[name].to_numpy() for name in ("first_id", "component", "size"))
-    signed = table["bands"].combine_chunks().flatten().to_numpy().view(np.uint16).reshape(len(ids), -1)
+    bands = table["bands"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+    signed = bands.view(np.uint16)
+    fine = np.frombuffer(b"".join(table["fine"].to_pylist()), np.uint16).reshape(len(ids), -1)
     cuts = np.flatnonzero(np.r_[True, (bucket[:, 1:] != bucket[:, :-1]).any(0), True])
     ends = np.repeat(cuts[1:], np.diff(cuts))
     starts = np.repeat(cuts[:-1], np.diff(cuts))
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
     for row in np.flatnonzero(rare):
         others = np.arange(starts[row], ends[row])
-        others = others[own[others] & (component[others] != component[row])]
+        others = others[own[others] & (component[others] != component[row]) & (~rare[others] | (ids[others] > ids[row]))]
         near = estimated_similarity(signed[row], signed[others], size[row], size[others]) >= similarity - doubt(similarity, size[row], size[others])
-        others = ids[others[near]]
+        others = others[near]
+        others = others[(bands[row] == bands[others]).argmax(1) == bucket[0, row]]
+        others = ids[others[finely_alike(fine[row], fine[others], size[row], size[others], similarity)]]
         found.append((np.minimum(others, ids[row]), np.maximum(others, ids[row])))
     a, b = map(np.concatenate, zip(*found, strict=True))
     return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])

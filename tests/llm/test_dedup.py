@@ -107,6 +107,20 @@ def test_register_estimate_is_close():
     assert abs(near_dedup.estimated_similarity(*signed, *map(len, sets)) - 0.75) < 0.15
 
 
+def test_fine_registers_never_rule_out_similar_sets():
+    """Pairs at the threshold pass whatever their size, most pairs clearly below it do not."""
+    rng = np.random.default_rng(6)
+    near, far = [], []
+    for size in np.repeat([1, 5, 40, 150, 2_000, 20_000], 50):
+        hashes = rng.integers(0, 2**64, 4 * size, np.uint64)
+        for found, common in ((near, 3 * size), (far, 2 * size)):
+            rest = (4 * size - common + 1) // 2
+            sets = [np.sort(hashes[: common + rest]), np.sort(np.r_[hashes[:common], hashes[common + rest :]])]
+            found.append(near_dedup.finely_alike(*near_dedup.sparse_registers(sets, near_dedup.FINE_BITS), *map(len, sets), 0.75))
+    assert all(near)
+    assert np.mean(far) < 0.05
+
+
 def test_empty_tables(documents):
     nothing = documents.where(F.lit(False))
     assert exact_dedup.exact_groups(nothing).count() == 0
