@@ -12,11 +12,11 @@ import sys
 
 from pyspark.sql import DataFrame
 
-from cellweights.plans import embeddings, labels, landed, pairs, trials, vectors
+from cellweights.plans import embeddings, labels, landed, pairs, text_files, trials, vectors
 from cellweights.session import build_session
 from cellweights.sources.parquet import write_new_parquet
 
-MODULES = (pairs, landed, trials, vectors, embeddings, labels)
+MODULES = (pairs, landed, text_files, trials, vectors, embeddings, labels)
 
 
 def jobs() -> dict:
@@ -40,7 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     available = jobs()
     parser = argparse.ArgumentParser(prog="cellweights", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(available))
-    parser.add_argument("data_dir", help="folder holding <table>.parquet")
+    parser.add_argument("data_dir", help="folder holding <table>.parquet, or the text files of a text job")
     parser.add_argument("--out", help="write the result as Parquet to this new location")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     parser.add_argument("--master", help="Spark master, e.g. local[8]")

@@ -2,7 +2,7 @@
 
 Landed text arrives as *line tables*: one row per line of a landed file, with
 ``line_id`` (stable across re-landings of the same file), ``file_name``, ``line_no``,
-``arrived_at`` and ``line``.  :func:`lines_from_text` builds such a table from text files.
+``arrived_at`` and ``line``, or as text files (:func:`read_delimited_text`).
 
 Parsing is column expressions only (``split``, strict regular-expression checks and
 small array expressions), evaluated inside the scan's stage; there is no per-row Python.
@@ -120,11 +120,16 @@ def names_of_list(lists: DataFrame, list_id: int, separator: str, append_label:
     rows = lists.where(F.col("list_id") == list_id).select("body").collect()
     if len(rows) != 1:
         raise ValueError(f"names list {list_id} not found exactly once")
-    names = [n.strip() for n in rows[0]["body"].split(separator)]
+    return names_in(rows[0]["body"], separator, append_label)
+
+
+def names_in(body: str, separator: str, append_label: str | None) -> list[str]:
+    """Names in the text of one names file, under the rules of :func:`names_of_list`."""
+    names = [n.strip() for n in body.split(separator)]
     if append_label:
         names.append(append_label)
     if len(names) != len(CONTACT_SCHEMA) or len(set(names)) != len(names) or "" in names:
-        raise ValueError(f"names list {list_id} gives {len(names)} names, expected {len(CONTACT_SCHEMA)} distinct")
+        raise ValueError(f"the names file gives {len(names)} names, expected {len(CONTACT_SCHEMA)} distinct")
     return names
 
 
@@ -140,21 +145,6 @@ def contact_layout(names: Sequence[str]) -> list[tuple[str, str]]:
 # ---------------------------------------------------------------- line tables
 
 
-def lines_from_text(spark: SparkSession, path: str) -> DataFrame:
-    """A line table from landed text files: ``file_name, line_no, line``.
-
-    Each file is read whole (``wholetext``) and cut at ``\\n``, so line numbers are exact
-    and a file is never split between tasks.  The final line break adds no line.
-    """
-    files = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("file_name"), F.col("value")
-    )
-    body = F.regexp_replace(F.col("value"), r"\n$", "")
-    return files.select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line")).select(
-        "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line"
-    )
-
-
 def unique_lines(lines: DataFrame) -> DataFrame:
     """Each ``line_id`` once (its earliest landing), ``\\r`` before the break dropped, empty lines skipped."""
     first = lines.groupBy("line_id").agg(
@@ -273,24 +263,50 @@ def checked_trial_lines(lines: DataFrame, header: str = TRIAL_HEADER) -> DataFra
 # ---------------------------------------------------------------- text files
 
 
+def lines_from_text(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name, line, at`` of all text files under ``path``.
+
+    Large files are split between tasks at line feeds.  A carriage return before a line feed or
+    at the end of a file belongs to the line break, and a final line break adds no line.  ``at``
+    orders the lines of a file's first block, so the smallest is its first line; it is NULL in others.
+    """
+    text = spark.read.option("recursiveFileLookup", True).text(path, lineSep="\n")
+    return text.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.regexp_replace("value", "\r$", "").alias("line"),
+        F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id()).alias("at"),
+    )
+
+
+def check_headers(lines: DataFrame, header: str) -> None:
+    """Fail unless every text file that has lines starts with ``header``."""
+    firsts = lines.where(F.col("at").isNotNull()).groupBy("file_name").agg(F.min_by("line", "at").alias("line"))
+    bad = firsts.where(F.col("line") != F.lit(header)).count()
+    if bad:
+        raise ValueError(f"{bad} files do not start with the header {header!r}")
+
+
 def read_delimited_text(
     spark: SparkSession, path: str, layout: Sequence[tuple[str, str]], separator: str, header: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Read delimited text files against a declared layout: ``(records, quarantine)``.
 
-    Lines are numbered within their file; ``\\r`` before a line break is dropped and empty
-    lines are skipped.  With ``header``, each file's first line must equal it (the job
-    fails otherwise) and is not a record.  Records carry ``file_name`` and ``line_no``;
-    quarantined lines carry the reason.
+    Records have the layout's columns; empty lines are skipped.  With ``header``, each file must
+    start with it (the job fails otherwise), and no line equal to it is a record.  Quarantined
+    lines are ``file_name, line, n_fields, reason``; a header repeated further down its file is
+    among them with the reason ``header``.
     """
-    lines = lines_from_text(spark, path).withColumn("line", F.regexp_replace("line", "\r$", ""))
+    lines = lines_from_text(spark, path)
+    data = lines.where(F.col("line") != "")
+    if header is not None:
+        check_headers(lines, header)
+        data = data.where(F.col("line") != F.lit(header))
+    checked = check_fields(data, layout, separator)
+    bad_lines = checked.where(F.col("reason").isNotNull()).select("file_name", "line", "n_fields", "reason")
     if header is not None:
-        firsts = lines.where(F.col("line_no") == 1)
-        bad = firsts.where(F.col("line") != F.lit(header)).count()
-        if bad:
-            raise ValueError(f"{bad} files do not start with the header {header!r}")
-        lines = lines.where(F.col("line_no") > 1)
-    checked = check_fields(lines.where(F.col("line") != ""), layout, separator)
-    records = typed_records(checked, layout, keep=("file_name", "line_no"))
-    bad_lines = checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "n_fields", "reason")
-    return records, bad_lines
+        headers = lines.where(F.col("line") == F.lit(header)).groupBy("file_name").agg(F.count(F.lit(1)).alias("n"))
+        repeated = headers.where("n > 1").select("file_name", F.explode(F.sequence(F.lit(2), F.col("n"))).alias("copy"))
+        bad_lines = bad_lines.unionByName(
+            repeated.select("file_name", F.lit(header).alias("line"), F.lit(len(layout)).alias("n_fields"), F.lit("header").alias("reason"))
+        )
+    return typed_records(checked, layout, keep=()), bad_lines

@@ -16,15 +16,32 @@ def _write(folder, name, text, newline="\n"):
         fh.write(text.replace("\n", newline))
 
 
-def test_text_lines_numbered_per_file(spark):
+def test_text_lines_in_file_order(spark):
     folder = tempfile.mkdtemp(prefix="run-")
     # Made-up contact-like files, one with Windows line ends.
     _write(folder, "a.data", "1,x\n2,y\n")
     _write(folder, "b.data", "3,z\n\n4,w\n", newline="\r\n")
-    rows = sorted((os.path.basename(r["file_name"]), r["line_no"], r["line"])
-                  for r in lines_from_text(spark, folder).collect())
-    assert rows == [("a.data", 1, "1,x"), ("a.data", 2, "2,y"), ("b.data", 1, "3,z\r"), ("b.data", 2, "\r"),
-                    ("b.data", 3, "4,w\r")]
+    rows = sorted((os.path.basename(r["file_name"]), r["at"], r["line"]) for r in lines_from_text(spark, folder).collect())
+    assert [(name, line) for name, _, line in rows] == [
+        ("a.data", "1,x"), ("a.data", "2,y"), ("b.data", "3,z"), ("b.data", ""), ("b.data", "4,w")
+    ]
+
+
+def test_large_text_file_is_read_by_several_tasks(spark):
+    """One file in many splits: every line once, the header no record, its repetition quarantined."""
+    folder = tempfile.mkdtemp(prefix="run-")
+    # Made-up trial lines.
+    lines = [f"{i}|0.5|H|K|0.25|-0.6|turn|{i % 2}" for i in range(5000)]
+    _write(folder, "t.csv", "\n".join([TRIAL_HEADER, *lines[:3000], TRIAL_HEADER, *lines[3000:]]), newline="\r\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        records, bad = read_delimited_text(spark, folder, TRIAL_SCHEMA, "|", header=TRIAL_HEADER)
+        assert records.rdd.getNumPartitions() > 4
+        assert sorted(r["separation"] for r in records.collect()) == list(range(5000))
+        assert [(r["line"], r["reason"]) for r in bad.collect()] == [(TRIAL_HEADER, "header")]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
 def test_pipe_files_with_header(spark):
