@@ -38,6 +38,7 @@ from cellweights.plans.weighing import (
     balance_and_cut,
     balanced,
     kept_statistics,
+    rank_spread,
     rank_value_frame,
     rank_weighted,
     value_frame,
@@ -322,3 +323,10 @@ def vectorize_prepared_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_work_path(spark, "pair-vectors")
     write_new_parquet(prepared.where(~complete).select(KEY), f"{out}/left_out")
     return write_and_reload(spark, vectors, f"{out}/vectors")
+
+
+def feature_rank_stability(spark: SparkSession, data_dir: str, runs: int = 20) -> DataFrame:
+    """Mean, best and worst rank of every feature over ``runs`` balancings with seeds 1, 2 and so on."""
+    prepared = prepared_pairs(spark, data_dir)
+    features = pair_features(prepared)
+    return rank_spread(value_frame(prepared, KEY, features), KEY, features, range(1, runs + 1))

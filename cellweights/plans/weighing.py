@@ -19,12 +19,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellweights.functions.keyed import cell_start_state
+from cellweights.functions.keyed import cell_start_state, sample_draw
 from cellweights.functions.rows import element
-from cellweights.operators.ranking import rank_features, weight_products
+from cellweights.operators.ranking import log_weight, rank_features, weight_products
 from cellweights.operators.sampling import balance_classes
 from cellweights.operators.search import advance_states, start_states
 from cellweights.operators.weights import (
@@ -206,3 +206,28 @@ def rank_value_frame(
         write_new_parquet(wide_layout(weighted, key, labels), export_path)
         weighted = array_layout(spark.read.parquet(export_path), key, labels)
     return rank_weighted(weighted, n_features, k, names)
+
+
+def rank_spread(vf: DataFrame, key: str, names: Sequence[str], seeds: Sequence[int]) -> DataFrame:
+    """How far each feature's rank moves when the balancing is drawn again with every one of ``seeds``.
+
+    Returns ``feature, feature_idx, mean_rank, best_rank, worst_rank``.  All runs share the cut and
+    the positive rows, so one pass over ``vf`` serves them all: positives are summed once, and a
+    negative row only counts in the runs that draw it.
+    """
+    bal = balance_and_cut(vf, len(names))
+    cut = bal.stats.require_positive_cut()
+    drawn = F.array_compact(F.array(*[F.when(sample_draw(s, F.col(key)) < F.lit(bal.fraction), F.lit(s)) for s in seeds]))
+    every = F.array(F.lit(None).cast("int"))
+    runs = F.when(F.col("class") == 1, every).when(F.col("class") == 0, drawn)
+    logs = F.transform(limit_weights("values", cut), log_weight)
+    cells = vf.select(logs.alias("logs"), F.explode(runs).alias("run")).select("run", F.posexplode("logs").alias("feature_idx", "l"))
+    sums = cells.groupBy("run", "feature_idx").agg(F.sum("l").alias("l"))
+    shared = F.when(F.col("run").isNull(), F.array(*map(F.lit, seeds))).otherwise(F.array("run"))
+    products = sums.select(F.explode(shared).alias("run"), "feature_idx", "l").groupBy("run", "feature_idx").agg(F.sum("l").alias("log_product"))
+    order = Window.partitionBy("run").orderBy(F.col("log_product").asc_nulls_last(), "feature_idx")
+    ranked = products.withColumn("rank", F.row_number().over(order))
+    name_of = F.element_at(F.array(*map(F.lit, names)), F.col("feature_idx") + 1)
+    return ranked.groupBy("feature_idx").agg(
+        F.avg("rank").alias("mean_rank"), F.min("rank").alias("best_rank"), F.max("rank").alias("worst_rank")
+    ).select(name_of.alias("feature"), "feature_idx", "mean_rank", "best_rank", "worst_rank")
