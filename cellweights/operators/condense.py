@@ -1,4 +1,4 @@
-"""Fast condensed nearest neighbour (FCNN) instance reduction, as Spark rounds.
+"""Fast condensed nearest neighbour (FCNN) instance reduction.
 
 Condensation keeps a subset ``S`` of labelled rows such that every row's nearest member
 of ``S`` has its label (rows that share features with a member of the other label
@@ -7,30 +7,78 @@ every row outside ``S`` finds its nearest member; for each member ``p``, the
 misclassified row nearest to ``p`` among those whose nearest member is ``p`` joins
 ``S``.  Rounds stop when none joins.
 
-Rows may carry a ``bucket``: condensation then runs independently per bucket (rows only
-look at members of their own bucket), all buckets advancing in the same rounds.
-
-Per round the plan is two jobs: one aggregation keyed by member (map-side partial
-``min``) that picks the joining rows, and one pass that marks them and folds them into
-every row's running nearest member (members shipped to tasks in bounded chunks).  The
-row state is checkpointed every round, so lineage stays one round long and a lost
-executor recomputes at most one round.
+* :func:`condense_buckets` condenses every bucket of a table inside a task of its own.
+  Buckets are bounded, so this is the variant for tables that grow.
+* :func:`condense_table` condenses one table as a whole, in Spark rounds.  Every round is
+  an aggregation keyed by member, which picks the joining rows, and a pass that folds them
+  into every row's running nearest member.  The joining rows stream through the driver in
+  chunks of at most ``CHUNK_ROWS``, one pass for each.  The row state is checkpointed after
+  every pass, so a lost executor recomputes at most one.
 """
 
 from __future__ import annotations
 
-import math
+from itertools import batched
 
 import numpy as np
-
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellweights.functions.keyed import key_hash, key_text
-from cellweights.operators.neighbours import CHUNK_ROWS, nearest_in_set, rows_of, with_empty_nearest
+from cellweights.operators.neighbours import (
+    CHUNK_ROWS,
+    nearest_block,
+    nearest_in_set,
+    squared_distances,
+    with_empty_nearest,
+)
 from cellweights.session import checkpointed
 
 
+def condense_rows(ids: np.ndarray, labels: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """The round in which each row joins the subset, -1 for rows that stay outside."""
+    rounds = np.full(len(ids), -1, dtype=np.int32)
+    nearest = np.full(len(ids), -1, dtype=np.int64)
+    distance = np.full(len(ids), np.inf)
+    starts = []
+    for label in np.unique(labels):
+        rows = np.nonzero(labels == label)[0]
+        to_mean = squared_distances(x[rows], x[rows].mean(axis=0)[None, :])[:, 0]
+        starts.append(rows[np.lexsort((ids[rows], to_mean))[0]])
+    joining = np.array(starts, dtype=np.int64)
+    step = 0
+    while len(joining):
+        rounds[joining] = step
+        found, d = nearest_block(x, x[joining], ids[joining])
+        found = joining[found]
+        better = (d < distance) | ((d == distance) & (ids[found] < ids[nearest]))
+        nearest[better], distance[better] = found[better], d[better]
+        wrong = np.nonzero((rounds < 0) & (nearest >= 0) & (labels[nearest] != labels))[0]
+        wrong = wrong[np.lexsort((ids[wrong], distance[wrong], nearest[wrong]))]
+        joining = wrong[np.unique(nearest[wrong], return_index=True)[1]]
+        step += 1
+    return rounds
+
+
+def condense_buckets(rows: DataFrame) -> DataFrame:
+    """``(vector_id, label, features, bucket, round)`` of the subset of every bucket.
+
+    ``rows`` has ``vector_id``, ``label``, ``features`` (no NULLs) and ``bucket``.  A bucket
+    is held by one task, so its size must be bounded.
+    """
+
+    def condense(pdf: pd.DataFrame) -> pd.DataFrame:
+        rounds = condense_rows(
+            pdf["vector_id"].to_numpy(dtype=np.int64), pdf["label"].to_numpy(dtype=np.float64),
+            np.stack(pdf["features"].to_numpy()).astype(np.float64),
+        )
+        return pdf.assign(round=rounds)[rounds >= 0]
+
+    return rows.select("vector_id", "label", "features", "bucket").groupBy("bucket").applyInPandas(
+        condense, "vector_id bigint, label double, features array<double>, bucket int, round int"
+    )
+
+
 def squared_distance_to(features: str, point: F.Column) -> F.Column:
     """Squared distance of an array column to an array ``point``, summed in order."""
     return F.aggregate(
@@ -38,78 +86,36 @@ def squared_distance_to(features: str, point: F.Column) -> F.Column:
     )
 
 
-def start_rows(rows: DataFrame, features: str = "features") -> DataFrame:
-    """Per (bucket, label): the row nearest to the mean of its rows (ties by smaller id)."""
-    width = rows.agg(F.max(F.size(features))).first()[0] or 0
-    means = rows.groupBy("bucket", "label").agg(
-        F.array(*[F.avg(F.get(F.col(features), F.lit(i))) for i in range(width)]).alias("mean")
+def start_rows(rows: DataFrame) -> DataFrame:
+    """For each label, the row nearest to the mean of its rows (ties by smaller id)."""
+    width = rows.agg(F.max(F.size("features"))).first()[0] or 0
+    means = rows.groupBy("label").agg(
+        F.array(*[F.avg(F.get(F.col("features"), F.lit(i))) for i in range(width)]).alias("mean")
     )
-    scored = rows.join(means, ["bucket", "label"]).withColumn(
-        "dist", squared_distance_to(features, F.col("mean"))
-    )
-    best = scored.groupBy("bucket", "label").agg(F.min(F.struct("dist", "vector_id")).alias("b"))
-    return best.select(F.col("b.vector_id").alias("vector_id"))
-
-
-def _update_nearest(state: DataFrame, members: list, joined_round: int | None = None) -> DataFrame:
-    """Fold ``members`` (id, label, bucket, vector) into every row's running nearest member.
-
-    With ``joined_round``, the members are also marked as joined in that round.  Members
-    are shipped to tasks in chunks of at most ``CHUNK_ROWS`` rows, one pass per chunk.
-    """
-    if not members:
-        return state
-    if joined_round is None:
-        return nearest_in_set(state, members, bucket_col="bucket")
-    return nearest_in_set(state, members, bucket_col="bucket", mark_col="round", mark_value=joined_round)
-
+    scored = rows.join(F.broadcast(means), "label").withColumn("dist", squared_distance_to("features", F.col("mean")))
+    best = scored.groupBy("label").agg(F.min(F.struct("dist", "vector_id", "features")).alias("b"))
+    return best.select("b.vector_id", "label", "b.features")
 
-def _joining(state: DataFrame) -> list:
-    """For each member, the misclassified row nearest to it (ties by smaller id).
 
-    One aggregation keyed by member id; the struct carries the chosen row's label,
-    bucket and vector so they need no second lookup.
-    """
+def joining_rows(state: DataFrame) -> DataFrame:
+    """For each member, the misclassified row nearest to it (ties by smaller id)."""
     wrong = state.where(F.col("round").isNull() & (F.col("nn_label") != F.col("label")))
-    best = wrong.groupBy("nn_id").agg(
-        F.min(F.struct("nn_dist", "vector_id", "label", "bucket", "features")).alias("b")
-    )
-    rows = best.select("b.vector_id", "b.label", "b.bucket", "b.features").collect()
-    return [(int(r[0]), float(r[1]), int(r[2]), np.array(r[3], dtype=np.float64)) for r in rows]
+    best = wrong.groupBy("nn_id").agg(F.min(F.struct("nn_dist", "vector_id", "label", "features")).alias("b"))
+    return best.select("b.vector_id", "b.label", "b.features")
 
 
-def fcnn(rows: DataFrame, seed: int = 42, max_rounds: int | None = None) -> DataFrame:
-    """``(vector_id, label, bucket, round)`` of the condensed subset.
+def condense_table(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``round`` (NULL outside the subset) and the nearest member's ``nn_label``.
 
-    ``rows`` has ``vector_id``, ``label``, ``features`` (no NULLs) and ``bucket``.
-    Each round is two Spark jobs: the aggregation that picks the joining rows, and one
-    pass that marks them and folds them into every row's nearest member, checkpointed.
+    ``rows`` has ``vector_id``, ``label`` (a few values) and ``features``, without NULLs.
     """
-    base = rows.select("vector_id", "label", "bucket", "features")
-    start_ids = start_rows(base)
-    start = base.join(start_ids, "vector_id")
-    members = rows_of(start, "vector_id", "label", "bucket", "features")
-    state = with_empty_nearest(base).withColumn("round", F.lit(None).cast("int"))
-    state = _update_nearest(state, members, joined_round=0).transform(checkpointed)
-    r = 0
-    while max_rounds is None or r < max_rounds:
-        joining = _joining(state)
-        if not joining:
-            break
-        r += 1
-        state = _update_nearest(state, joining, joined_round=r).transform(checkpointed)
-    return state.where(F.col("round").isNotNull()).select("vector_id", "label", "bucket", "round")
-
-
-def label_by_prototypes(rows: DataFrame, prototypes: DataFrame, seed: int = 42) -> DataFrame:
-    """Each row with the label of its nearest prototype (ties by smaller id) as ``nn_label``."""
-    base = with_empty_nearest(rows.select("vector_id", "label", "features").withColumn("bucket", F.lit(0)))
-    protos = prototypes.select("vector_id", "label", "features").withColumn("bucket", F.lit(0))
-    n = protos.count()
-    n_chunks = max(1, math.ceil(n / CHUNK_ROWS))
-    chunk_of = F.pmod(key_hash(key_text(seed, "c", F.col("vector_id"))), F.lit(n_chunks))
-    tagged = protos.withColumn("_chunk", chunk_of)
-    for c in range(n_chunks):
-        part = rows_of(tagged.where(F.col("_chunk") == c), "vector_id", "label", "bucket", "features")
-        base = nearest_in_set(base, part, bucket_col="bucket")
-    return base
+    rows = rows.select("vector_id", "label", "features")
+    state = with_empty_nearest(rows).withColumn("round", F.lit(None).cast("int"))
+    joining, step, grows = start_rows(rows), 0, True
+    while grows:
+        grows = False
+        for members in batched(joining.toLocalIterator(), CHUNK_ROWS):
+            state = nearest_in_set(state, members, joined=step).transform(checkpointed)
+            grows = True
+        joining, step = joining_rows(state), step + 1
+    return state.select("vector_id", "label", "features", "round", "nn_label")

@@ -75,7 +75,7 @@ def rmhc_bucket(ids: np.ndarray, labels: np.ndarray, x: np.ndarray, fraction: fl
 
 def rmhc_select(rows: DataFrame, fraction: float = 0.15, iterations: int = 5, k: int = 3, seed: int = 172134,
                 bucket_rows: int = 5_000) -> DataFrame:
-    """``(vector_id, label, bucket)`` of the rows selected in every bucket.
+    """``(vector_id, label, features, bucket)`` of the rows selected in every bucket.
 
     ``rows`` has ``vector_id``, ``label`` and ``features`` without NULLs.  There are
     ``max(1, ceil(n / bucket_rows))`` buckets, a row's bucket being a keyed hash of its id.
@@ -93,6 +93,7 @@ def rmhc_select(rows: DataFrame, fraction: float = 0.15, iterations: int = 5, k:
         x = np.stack(pdf["features"].to_numpy()).astype(np.float64)
         bucket = int(pdf["bucket"].iloc[0])
         keep = rmhc_bucket(ids, labels, x, fraction, iterations, k, seed, bucket)
-        return pd.DataFrame({"vector_id": ids[keep], "label": labels[keep], "bucket": np.full(len(keep), bucket, np.int32)})
+        return pd.DataFrame({"vector_id": ids[keep], "label": labels[keep], "features": list(x[keep]),
+                             "bucket": np.full(len(keep), bucket, np.int32)})
 
-    return tagged.groupBy("bucket").applyInPandas(select, "vector_id bigint, label double, bucket int")
+    return tagged.groupBy("bucket").applyInPandas(select, "vector_id bigint, label double, features array<double>, bucket int")

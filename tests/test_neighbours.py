@@ -5,7 +5,8 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from cellweights.operators.condense import fcnn
+from cellweights.operators import condense
+from cellweights.operators.condense import condense_buckets, condense_table
 from cellweights.operators.neighbours import knn, squared_distances
 from cellweights.plans import vectors
 
@@ -70,23 +71,33 @@ def test_knn_matches_brute_force_across_cells_and_blocks(spark):
     assert got == expected
 
 
-def test_fcnn_matches_brute_force(spark):
+def test_condensed_table_matches_brute_force(spark, monkeypatch):
     df, ids, labels, x = _made_up_vectors(spark)
     expected = _brute_fcnn(ids, labels, x)
-    got = {r["vector_id"]: r["round"] for r in fcnn(df.withColumn("bucket", F.lit(0))).collect()}
-    assert got == expected
+    monkeypatch.setattr(condense, "CHUNK_ROWS", 7)  # several passes a round
+    rows = condense_table(df).collect()
+    assert {r["vector_id"]: r["round"] for r in rows if r["round"] is not None} == expected
+    members = np.isin(ids, list(expected))
+    d = squared_distances(x, x[members])
+    nearest = [np.lexsort((ids[members], row))[0] for row in d]
+    assert {r["vector_id"]: r["nn_label"] for r in rows} == dict(zip(ids.tolist(), labels[members][nearest].tolist()))
 
 
-def test_fcnn_buckets_are_independent(spark):
+def test_condensed_buckets_are_independent(spark):
     df, ids, labels, x = _made_up_vectors(spark)
     bucket = (ids % 3).astype(int)
     expected = {}
     for b in range(3):
         sel = bucket == b
         expected.update(_brute_fcnn(ids[sel], labels[sel], x[sel]))
-    got = {r["vector_id"]: r["round"]
-           for r in fcnn(df.withColumn("bucket", (F.col("vector_id") % 3).cast("int"))).collect()}
-    assert got == expected
+    condensed = condense_buckets(df.withColumn("bucket", (F.col("vector_id") % 3).cast("int")))
+    assert {r["vector_id"]: r["round"] for r in condensed.collect()} == expected
+
+
+def test_one_bucket_equals_the_whole_table(spark, data_dir):
+    whole = vectors.condense_vectors_fcnn(spark, data_dir).collect()
+    bucketed = vectors.condense_vectors_bucketed(spark, data_dir).drop("bucket").collect()
+    assert sorted(whole) == sorted(bucketed)
 
 
 def test_knn_vote_on_table_matches_brute_force(spark, data_dir):
