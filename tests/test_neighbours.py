@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from cellweights.operators import condense
+from cellweights.operators import condense, neighbours
 from cellweights.operators.condense import condense_buckets, condense_table
 from cellweights.operators.neighbours import knn, squared_distances
 from cellweights.plans import vectors
@@ -179,8 +179,15 @@ def test_k_smallest_orders_ties_by_id():
         assert np.array_equal(k_smallest(d, ids, k), expected)
 
 
-def test_knn_hot_copies_with_salts(spark, monkeypatch):
-    import cellweights.operators.neighbours as nb
-
-    monkeypatch.setattr(nb, "COPY_SALT_ROWS", 7)
+def test_knn_hot_copies_joined_by_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "HOT_COPIES", 7)
     test_knn_with_a_hot_group_of_copies(spark)
+
+
+def test_knn_of_separate_queries(spark):
+    df, ids, _, x = _made_up_vectors(spark)
+    asked = ids % 4 == 0
+    d = squared_distances(x[asked], x[~asked])
+    expected = {int(i): ids[~asked][np.lexsort((ids[~asked], row))[:2]].tolist() for i, row in zip(ids[asked], d)}
+    found = knn(df.where("vector_id % 4 != 0"), 2, queries=df.where("vector_id % 4 = 0"), block_rows=37, target_cell_rows=50)
+    assert {r["qid"]: [n["id"] for n in r["neighbours"]] for r in found.collect()} == expected
