@@ -5,9 +5,11 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
+from cellweights.functions.keyed import key_hash_text
 from cellweights.operators import condense, neighbours
 from cellweights.operators.condense import condense_buckets, condense_table
 from cellweights.operators.neighbours import knn, squared_distances
+from cellweights.operators.selection import knn_accuracy, rmhc_bucket, rmhc_select
 from cellweights.plans import vectors
 
 
@@ -120,8 +122,6 @@ def test_prototypes_classify_their_rows(spark, data_dir):
 
 
 def test_rmhc_keeps_a_fixed_share_and_never_loses_accuracy(spark):
-    from cellweights.operators.selection import knn_accuracy, rmhc_bucket, rmhc_select
-
     df, ids, labels, x = _made_up_vectors(spark)
     keep = rmhc_bucket(ids, labels, x, 0.15, 5, 3, 172134, 0)
     assert len(keep) == 60 and len(set(keep.tolist())) == 60
@@ -134,8 +134,6 @@ def test_rmhc_keeps_a_fixed_share_and_never_loses_accuracy(spark):
 
 
 def test_knn_accuracy_matches_loop():
-    from cellweights.operators.selection import knn_accuracy
-
     rng = np.random.default_rng(1)
     x = rng.normal(size=(60, 3))
     labels = (rng.random(60) > 0.5).astype(float)
@@ -191,3 +189,23 @@ def test_knn_of_separate_queries(spark):
     expected = {int(i): ids[~asked][np.lexsort((ids[~asked], row))[:2]].tolist() for i, row in zip(ids[asked], d)}
     found = knn(df.where("vector_id % 4 != 0"), 2, queries=df.where("vector_id % 4 = 0"), block_rows=37, target_cell_rows=50)
     assert {r["qid"]: [n["id"] for n in r["neighbours"]] for r in found.collect()} == expected
+
+
+def test_compared_reducers_match_brute_force(spark, data_dir):
+    clean = vectors.clean_vectors(vectors.raw_vectors(spark, data_dir)).orderBy("vector_id").collect()
+    ids = np.array([r["vector_id"] for r in clean], dtype=np.int64)
+    labels = np.array([r["label"] for r in clean])
+    x = np.array([r["features"] for r in clean])
+    held = np.array([(key_hash_text(f"42:s:{i}") + 0.5) / 2**32 < 0.2 for i in ids])
+    train = np.nonzero(~held)[0]
+    kept = {
+        "none": train,
+        "rmhc": train[rmhc_bucket(ids[train], labels[train], x[train], 0.15, 5, 3, 172134, 0)],
+        "fcnn": np.nonzero(np.isin(ids, list(_brute_fcnn(ids[train], labels[train], x[train]))))[0],
+    }
+    expected = {}
+    for reducer, members in kept.items():
+        given = labels[members][squared_distances(x[held], x[members]).argmin(axis=1)]
+        tally = [int(((labels[held] == a) & (given == b)).sum()) for a, b in ((1, 1), (1, 0), (0, 0), (0, 1))]
+        expected[reducer] = (len(train), len(members), *tally)
+    assert {r[0]: tuple(r[1:]) for r in vectors.compare_instance_reducers(spark, data_dir).collect()} == expected
