@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellweights.functions.rows import quoted
 from cellweights.session import checkpointed
 
 # Dictionaries up to this many bytes (values plus per-entry overhead) are broadcast.
@@ -70,7 +71,7 @@ def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     aggregation (partial on the map side) counts every dictionary at once.
     """
     pairs = F.explode(
-        F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("value")) for c in cols])
+        F.array(*[F.struct(F.lit(c).alias("feature"), F.col(quoted(c)).cast("string").alias("value")) for c in cols])
     )
     return (
         df.select(pairs.alias("p"))
@@ -153,33 +154,33 @@ def apply_dictionaries(
     original_order = df.columns
     for c in cols:
         d = dictionaries.where(F.col("feature") == F.lit(c)).select(
-            F.col("value").alias(f"_v_{c}"), F.col("idx").cast("double").alias(f"_i_{c}"), F.col("n").alias(f"_n_{c}")
+            F.col("value").alias("_value"), F.col("idx").cast("double").alias("_idx"), F.col("n").alias("_rows")
         )
         if sizes.get(c, (0, 0))[1] <= broadcast_bytes:
-            out = out.join(F.broadcast(d.drop(f"_n_{c}")), out[c] == F.col(f"_v_{c}"), "left")
+            out = out.join(F.broadcast(d.drop("_rows")), out[quoted(c)] == F.col("_value"), "left")
         else:
             out = _salted_join(out, d, c, hot_rows)
         if keep_original:
-            out = out.withColumn(f"{c}__original", F.col(c))
-        out = out.withColumn(c, F.col(f"_i_{c}")).drop(f"_v_{c}", f"_i_{c}")
+            out = out.withColumn(f"{c}__original", F.col(quoted(c)))
+        out = out.withColumn(c, F.col("_idx")).drop("_value", "_idx")
     extra = [f"{c}__original" for c in cols] if keep_original else []
-    return out.select(*original_order, *extra)
+    return out.select(*map(quoted, [*original_order, *extra]))
 
 
 def _salted_join(df: DataFrame, d: DataFrame, c: str, hot_rows: int) -> DataFrame:
     """Left join of ``df`` with dictionary ``d`` of column ``c`` on ``(value, salt)``."""
-    salts = F.greatest(F.lit(1), F.ceil(F.col(f"_n_{c}") / F.lit(hot_rows))).cast("int")
-    hot = d.where(F.col(f"_n_{c}") > hot_rows).select(F.col(f"_v_{c}").alias(f"_h_{c}"), salts.alias(f"_s_{c}"))
+    salts = F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(hot_rows))).cast("int")
+    hot = d.where(F.col("_rows") > hot_rows).select(F.col("_value").alias("_hot"), salts.alias("_salts"))
     # Hot values are few (at most rows / hot_rows of them), so their salt counts are broadcast.
-    tagged = df.join(F.broadcast(hot), df[c] == F.col(f"_h_{c}"), "left").drop(f"_h_{c}")
+    tagged = df.join(F.broadcast(hot), df[quoted(c)] == F.col("_hot"), "left").drop("_hot")
     # NULL matches nothing, so its rows may go anywhere: they are spread by their other columns.
-    spread = F.xxhash64(*[F.col(x) for x in df.columns])
-    row_salt = F.when(tagged[c].isNull(), F.pmod(spread, F.lit(1 << 20))).when(
-        F.col(f"_s_{c}").isNotNull(), F.pmod(spread, F.col(f"_s_{c}").cast("bigint"))
+    spread = F.xxhash64(*map(quoted, df.columns))
+    row_salt = F.when(tagged[quoted(c)].isNull(), F.pmod(spread, F.lit(1 << 20))).when(
+        F.col("_salts").isNotNull(), F.pmod(spread, F.col("_salts").cast("bigint"))
     ).otherwise(F.lit(0)).cast("int")
-    tagged = tagged.withColumn(f"_salt_{c}", row_salt).drop(f"_s_{c}")
+    tagged = tagged.withColumn("_salt", row_salt).drop("_salts")
     replicated = d.select(
-        f"_v_{c}", f"_i_{c}", F.explode(F.sequence(F.lit(0), salts - 1)).alias(f"_salt_d_{c}")
+        "_value", "_idx", F.explode(F.sequence(F.lit(0), salts - 1)).alias("_entry_salt")
     )
-    cond = (tagged[c] == replicated[f"_v_{c}"]) & (tagged[f"_salt_{c}"] == replicated[f"_salt_d_{c}"])
-    return tagged.join(replicated, cond, "left").drop(f"_salt_{c}", f"_salt_d_{c}")
+    cond = (tagged[quoted(c)] == replicated["_value"]) & (tagged["_salt"] == replicated["_entry_salt"])
+    return tagged.join(replicated, cond, "left").drop("_salt", "_entry_salt")

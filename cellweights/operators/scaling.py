@@ -17,10 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cellweights.functions.rows import quoted
+
 
 def clean_double(df: DataFrame, c: str) -> Column:
     """Column ``c`` as double with NaN turned into NULL."""
-    col = F.col(c).cast("double")
+    col = F.col(quoted(c)).cast("double")
     if isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType)):
         return F.when(~F.isnan(col), col)
     return col

@@ -22,13 +22,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellweights.functions.rows import quoted
+
 
 SCORE_COLUMNS = ("class", "sum", "sumTotal", "total")
 
 
 def value_array(cols: Sequence[str]) -> Column:
     """The features as one ``array<double>``, in the given order."""
-    return F.array(*[F.col(c).cast("double") for c in cols])
+    return F.array(*[F.col(quoted(c)).cast("double") for c in cols])
 
 
 def array_left_sum(array_col: str | Column) -> Column:

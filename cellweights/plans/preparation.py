@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellweights.functions.rows import quoted
 from cellweights.operators.columns import (
     NEGATIVE_LABEL,
     binary_class,
@@ -69,9 +70,9 @@ def apply_preparation(
     """
     indexed = apply_dictionaries(df, fitted.dictionaries, fitted.strings, fitted.sizes) if fitted.strings else df
     return rescale(indexed, fitted.features, fitted.extrema, scaling).select(
-        *[F.col(c) for c in ids],
-        *[F.col(c).cast("double").alias(c) for c in fitted.features],
-        binary_class(F.col(label), negative).alias(label),
+        *map(quoted, ids),
+        *[F.col(quoted(c)).cast("double").alias(c) for c in fitted.features],
+        binary_class(F.col(quoted(label)), negative).alias(label),
     )
 
 

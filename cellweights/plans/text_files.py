@@ -2,13 +2,19 @@
 
 The data folder holds ``contacts`` (headerless comma-separated files), ``contacts.header`` (their
 column names, separated by ``", "``, without the label) and ``trials`` (pipe-separated files, each
-starting with its own header line).
+starting with its own header line).  For :func:`rank_named_text` it holds ``table`` (headerless
+comma-separated files of any width) and ``table.names`` (their column names, separated by ``","``).
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from cellweights.operators.columns import feature_columns
+from cellweights.plans.preparation import prepare_table
+from cellweights.plans.weighing import rank_value_frame, value_frame
 from cellweights.session import new_work_path
 from cellweights.sources import landed
 from cellweights.sources.parquet import write_and_reload, write_new_parquet
@@ -32,3 +38,23 @@ def read_trial_text(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{data_dir.rstrip('/')}/trials"
     found = landed.read_delimited_text(spark, path, landed.TRIAL_SCHEMA, "|", header=landed.TRIAL_HEADER)
     return _ingested(spark, *found, new_work_path(spark, "trial-text"))
+
+
+def rank_named_text(
+    spark: SparkSession, data_dir: str, ids: Sequence[str] = ("pair.id", "chain.id"), label: str = "class", k: int = 90,
+) -> DataFrame:
+    """From raw text to ranked features: name and type the columns, prepare, balance, weigh and rank.
+
+    ``ids`` are no features, and the first of them keys the balancing.  The prepared table and the
+    balanced, weighted one are written as Parquet.
+    """
+    root = data_dir.rstrip("/")
+    body = spark.read.text(f"{root}/table.names", wholetext=True).first()["value"]
+    names = [n.strip() for n in body.split(",")]
+    table = landed.read_named_text(spark, f"{root}/table", names, text_columns=[*ids, label])
+    prepared = write_and_reload(spark, prepare_table(table, label, ids), new_work_path(spark, "prepared-text"))
+    features = feature_columns(prepared, label, ids)
+    values = value_frame(prepared, ids[0], features, label).toDF("row_id", "class", "values")
+    return rank_value_frame(
+        spark, values, "row_id", len(features), names=features, k=k, export_path=new_work_path(spark, "weighted-text"),
+    )

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellweights.functions.keyed import cell_start_state, sample_draw
-from cellweights.functions.rows import element
+from cellweights.functions.rows import element, quoted
 from cellweights.operators.ranking import log_weight, rank_features, weight_products
 from cellweights.operators.sampling import balance_classes
 from cellweights.operators.search import advance_states, start_states
@@ -42,7 +42,7 @@ WEIGHT_MODES = ("limit", "sequential", "lagged")
 
 def value_frame(df: DataFrame, key: str, features: Sequence[str], label: str = "class") -> DataFrame:
     """``(key, class, values)`` from a wide prepared table."""
-    return df.select(F.col(key), F.col(label).cast("int").alias("class"), value_array(features).alias("values"))
+    return df.select(F.col(quoted(key)), F.col(quoted(label)).cast("int").alias("class"), value_array(features).alias("values"))
 
 
 @dataclass(frozen=True)
@@ -156,7 +156,7 @@ def wide_layout(weighted: DataFrame, key: str, names: Sequence[str]) -> DataFram
 def array_layout(wide: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
     """Inverse of :func:`wide_layout`."""
     return wide.select(
-        F.col(key), F.col("class"), F.array(*[F.col(f"`{n}`") for n in names]).alias("cells"),
+        F.col(key), F.col("class"), F.array(*[F.col(quoted(n)) for n in names]).alias("cells"),
         "sum", "sumTotal", "total",
     )
 

@@ -310,3 +310,27 @@ def read_delimited_text(
             repeated.select("file_name", F.lit(header).alias("line"), F.lit(len(layout)).alias("n_fields"), F.lit("header").alias("reason"))
         )
     return typed_records(checked, layout, keep=()), bad_lines
+
+
+def read_named_text(spark: SparkSession, path: str, names: Sequence[str], text_columns: Sequence[str] = ()) -> DataFrame:
+    """Headerless comma-separated text of any width, its columns named by position.
+
+    A column is ``double`` if every field with a value is a number or ``NaN``, else ``string``;
+    ``text_columns`` stay as written.  Empty fields are NULL.  Fails if a name is empty or repeats,
+    or if a line has another number of fields than there are names.
+    """
+    if len(set(names)) != len(names) or "" in names:
+        raise ValueError("the names of the columns must be distinct and not empty")
+    fields = split_fields(F.col("line"), ",")
+    cells = lines_from_text(spark, path).where("line != ''").select(fields.alias("f"))
+    value = [empty_to_null(F.get("f", F.lit(i))) for i in range(len(names))]
+    found = cells.agg(
+        F.count_if(F.size("f") != len(names)).alias("bad"),
+        *[F.bool_and(parses_as(v, "double") | (v == "NaN")).alias(f"n{i}") for i, v in enumerate(value)],
+    ).first()
+    if found["bad"]:
+        raise ValueError(f"{found['bad']} lines do not have {len(names)} fields")
+    return cells.select(*[
+        (v if name in text_columns or found[f"n{i}"] is False else v.try_cast("double")).alias(name)
+        for i, (name, v) in enumerate(zip(names, value))
+    ])
