@@ -66,13 +66,20 @@ def identify_language(
     return texts.mapInArrow(identify, "doc_id long, lang_pred string, score double, rejected boolean")
 
 
-def keep_identified(docs: DataFrame, samples: dict[str, bytes], block: int = 4096, narrow: float = 0.02, level: int = 5) -> DataFrame:
-    """``docs`` without the rows that :func:`identify_language` rejects, in one pass."""
+def keep_identified(
+    docs: DataFrame, samples: dict[str, bytes], block: int = 4096, narrow: float = 0.02, level: int = 5, telling: int = 256
+) -> DataFrame:
+    """``docs`` without texts that have no letter or that mix or miss the languages of ``samples``, in one pass.
+
+    A margin below ``narrow`` speaks against a text only if the runner-up needs ``telling`` bytes or more.  In
+    less, one match of a few bytes makes the whole margin, and very short texts match no dictionary at
+    all; such texts stay.  Without ``samples``, every text with a letter stays.
+    """
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coders = _coders(samples, level)
         for batch in batches:
-            clear = [not _identified(text.as_py(), coders, block, narrow)[2] for text in batch.column("text")]
+            clear = [_has_letter(text) and not _unclear(_sizes(text, coders, block), narrow, telling) for text in batch.column("text").to_pylist()]
             yield batch.filter(pa.array(clear, pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
@@ -87,12 +94,25 @@ def _coders(samples: dict[str, bytes], level: int) -> dict[str, zstandard.ZstdCo
     return coders
 
 
-def _identified(text: str | None, coders: dict, block: int, narrow: float) -> tuple[str, float, bool]:
-    if not coders or not text or not any(map(str.isalpha, text)):
-        return UNDETERMINED, 0.0, True
+def _has_letter(text: str | None) -> bool:
+    return bool(text) and any(map(str.isalpha, text))
+
+
+def _sizes(text: str, coders: dict, block: int) -> list[tuple[int, str]]:
+    """The compressed size of ``text`` by language, smallest first."""
     data = comparable(text)
     blocks = [data[i : i + block] for i in range(0, len(data), block)]
-    sizes = sorted((sum(len(coder.compress(b)) for b in blocks), lang) for lang, coder in coders.items())
+    return sorted((sum(len(coder.compress(b)) for b in blocks), lang) for lang, coder in coders.items())
+
+
+def _unclear(sizes: list[tuple[int, str]], narrow: float, telling: int) -> bool:
+    return len(sizes) > 1 and sizes[1][0] >= telling and 1 - sizes[0][0] / sizes[1][0] < narrow
+
+
+def _identified(text: str | None, coders: dict, block: int, narrow: float) -> tuple[str, float, bool]:
+    if not coders or not _has_letter(text):
+        return UNDETERMINED, 0.0, True
+    sizes = _sizes(text, coders, block)
     if len(sizes) == 1:
         return sizes[0][1], 1.0, False
     saved = 1 - sizes[0][0] / sizes[1][0]

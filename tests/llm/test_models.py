@@ -33,7 +33,25 @@ def test_languages_of_odd_rows(odd_documents):
     assert language.language_samples(odd_documents.where(F.lit(False))) == {}
     kept = language.keep_identified(odd_documents, samples)
     assert kept.schema == odd_documents.schema
-    assert {r["doc_id"] for r in kept.collect()} == {i for i, r in found.items() if not r["rejected"]}
+    assert {r["doc_id"] for r in kept.collect()} == {None, 1, 2, 6, 10, 11}
+
+
+def test_short_texts_and_unlabelled_tables_keep_their_documents(spark, documents):
+    samples = language.language_samples(documents)
+    short = [(1, "This."), (2, "Von."), (3, "Edstou reinan ed for."), (4, "12."), (5, None)]
+    table = spark.createDataFrame(short, "doc_id long, text string")
+    assert {r["doc_id"] for r in language.keep_identified(table, samples).collect()} == {1, 2, 3}
+    unlabelled = documents.withColumn("lang", F.lit(None).cast("string"))
+    kept = language.keep_identified(unlabelled, language.language_samples(unlabelled))
+    assert kept.count() == documents.where(F.col("text").rlike(r"\p{L}")).count() > 0
+
+
+def test_long_texts_of_no_clear_language_go(spark):
+    rng = np.random.default_rng(8)
+    samples = {lang: " ".join("".join(rng.choice(list(letters), 6)) for _ in range(900)).encode() for lang, letters in (("a", "abcdef"), ("b", "uvwxyz"))}
+    texts = [(1, samples["a"][:2000].decode()), (2, "".join(rng.choice(list("ghijklmnopqrst"), 2000)))]
+    table = spark.createDataFrame(texts, "doc_id long, text string")
+    assert [r["doc_id"] for r in language.keep_identified(table, samples).collect()] == [1]
 
 
 def test_quality_of_held_out_documents(spark, data_dir):
