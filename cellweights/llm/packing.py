@@ -9,7 +9,8 @@ equal length; the number of windows rises while one of them exceeds the sequence
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -54,16 +55,25 @@ def packed(ids: list[int]) -> bytes:
 class TextIds:
     """Token ids of texts, packed, by a byte-level rank file (lines of base64 token and rank).
 
-    Special tokens written in a text are ordinary text.  At most ``remembered`` words are kept.
+    ``added`` has the ids of tokens beside that vocabulary, such as the end of a text.  Where a text spells one
+    of them it becomes that id, and what stands before and after is tokenized by itself.  At most
+    ``remembered`` words are kept.
     """
 
-    def __init__(self, ranks: bytes, pattern: str = BYTE_LEVEL_WORDS, remembered: int = 1_000_000):
+    def __init__(self, ranks: bytes, added: Mapping[str, int] | None = None, pattern: str = BYTE_LEVEL_WORDS, remembered: int = 1_000_000):
         lines = (line.split() for line in ranks.splitlines() if line)
         merges = {base64.b64decode(token): int(rank) for token, rank in lines}
         self.coding = tiktoken.Encoding("packing", pat_str=pattern, mergeable_ranks=merges, special_tokens={})
         self.words = WordIds(self.coding, remembered)
+        self.added = {token: packed([i]) for token, i in (added or {}).items()}
+        self.at_added = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")")
 
     def __call__(self, text: str) -> bytes:
+        if not any(token in text for token in self.added):
+            return self._ordinary(text)
+        return b"".join(self.added.get(part) or self._ordinary(part) for part in self.at_added.split(text))
+
+    def _ordinary(self, text: str) -> bytes:
         first, *rest = text.split(" ")
         found = [*map(self.words.__getitem__, rest)]
         if None in found:
@@ -78,11 +88,13 @@ def pack_documents(
     largest_rest: int = 512,
     group: int = 512,
     end_id: int = 0,
+    added: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Cut the tokens of all documents into pieces and place each piece in a sequence.
 
-    ``ranks`` is the content of a byte-level rank file (:class:`TextIds`).  Every document is its ids followed
-    by ``end_id``; a NULL or empty text is that one id.  Rows without a ``doc_id`` take no part.
+    ``ranks`` is the content of a byte-level rank file and ``added`` the ids of further tokens
+    (:class:`TextIds`).  Every document is its ids followed by ``end_id``; a NULL or empty text is that
+    one id.  Rows without a ``doc_id`` take no part.
     ``group`` documents are packed together; rests longer than ``largest_rest`` are cut in two
     or more, which lets the windows fill evenly.
 
@@ -96,7 +108,7 @@ def pack_documents(
     )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        to_ids = TextIds(ranks)
+        to_ids = TextIds(ranks, added)
         sequence_id = (TaskContext.get().partitionId() << 36) - 1
         end = packed([end_id])
         for batch in batches:

@@ -11,14 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cellweights.llm import mixing, packing
+from cellweights.llm import mixing, packing, queries
 from cellweights.llm.differencing import difference, windows
 
 
 def check_packed(df, ranks, most_padding=None):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    rows = packing.pack_documents(df, ranks).collect()
+    rows = packing.pack_documents(df, ranks, added=queries.added_tokens()).collect()
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in rows:
         pieces[r["doc_id"]].append((r["start"], np.frombuffer(r["ids"], "<u4").tolist(), r["doc_tokens"], r["length"]))
@@ -52,6 +51,13 @@ def test_odd_rows_packed(odd_documents, ranks):
     assert packing.pack_documents(odd_documents.where(F.lit(False)), ranks).count() == 0
 
 
+def test_texts_that_spell_an_added_token(spark, ranks):
+    """Texts made up for this test, with the token that ends a text in the middle, at the edges and repeated."""
+    end = "<|endoftext|>"
+    texts = [f"see {end} here", end, f"a{end}{end} b", f"{end}  two  spaces {end}\n", "<|endoftext|", f"x {end}  y\n{end}z"]
+    check_packed(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), ranks)
+
+
 def test_differencing():
     assert sorted(map(len, difference([8, 7, 6, 5, 4], 2))) == [2, 3]
     assert difference([], 2) == [[], []]
