@@ -36,25 +36,8 @@ def exact_groups(docs: DataFrame, salts: int = 8) -> DataFrame:
 
     Returns ``doc_id, keep_id, group_size, kept, text_sha256``, one row per row of ``docs``.
     """
-    texts = docs.where(F.col("doc_id").isNotNull()).select(
-        F.col("doc_id").cast("long").alias("doc_id"),
-        lower_ascii(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("content"),
-    )
-    marked = texts.select(
-        "doc_id",
-        "content",
-        F.sha2(F.col("content").cast("binary"), 256).alias("digest"),
-        (F.spark_partition_id() % salts).alias("salt"),
-    )
-    salted = marked.groupBy("digest", "salt", "content").agg(
-        F.max("doc_id").alias("winner"), F.count(F.lit(1)).alias("copies")
-    )
-    groups = (
-        salted.groupBy("digest", "content")
-        .agg(F.max("winner").alias("winner"), F.sum("copies").alias("copies"))
-        .where(F.col("copies") > 1)
-        .select("digest", *_second_look("content"), "winner", "copies")
-    )
+    marked = _marked(docs.where(F.col("doc_id").isNotNull()), salts)
+    groups = _winners(marked).where(F.col("copies") > 1).select("digest", *_second_look("content"), "winner", "copies")
     members = marked.select("doc_id", "digest", *_second_look("content"))
     return members.join(groups, ["digest", "hashed", "bytes"], "left").select(
         "doc_id",
@@ -65,11 +48,42 @@ def exact_groups(docs: DataFrame, salts: int = 8) -> DataFrame:
     )
 
 
+def _marked(docs: DataFrame, salts: int) -> DataFrame:
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _content().alias("content"))
+    return texts.select("doc_id", "content", _digest(F.col("content")).alias("digest"), (F.spark_partition_id() % salts).alias("salt"))
+
+
+def _winners(marked: DataFrame) -> DataFrame:
+    """``digest, content, winner, copies`` of every distinct text."""
+    salted = marked.groupBy("digest", "salt", "content").agg(
+        F.max("doc_id").alias("winner"), F.count(F.lit(1)).alias("copies")
+    )
+    return salted.groupBy("digest", "content").agg(F.max("winner").alias("winner"), F.sum("copies").alias("copies"))
+
+
+def _content() -> Column:
+    return lower_ascii(F.coalesce(F.col("text").cast("string"), F.lit("")))
+
+
+def _digest(content: Column) -> Column:
+    return F.sha2(content.cast("binary"), 256)
+
+
 def _second_look(content: str) -> list[Column]:
     return [F.xxhash64(content).alias("hashed"), F.octet_length(content).alias("bytes")]
 
 
+def row_key(digest: Column, *also: Column) -> Column:
+    """One string for a row, from a digest of its text and what else tells rows apart, such as a ``doc_id`` or NULL."""
+    return F.concat_ws(":", digest, *[F.coalesce(c.cast("string"), F.lit("-")) for c in also])
+
+
 def drop_exact_copies(docs: DataFrame, salts: int = 8) -> DataFrame:
-    """``docs`` without the rows whose text a row with a larger ``doc_id`` repeats."""
-    kept = exact_groups(docs, salts).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """``docs`` with exactly one row, of the largest ``doc_id``, for every distinct text.
+
+    Texts are equal as in :func:`exact_groups`.  Of rows that share both text and ``doc_id``, one stays.  Rows
+    without a ``doc_id`` stand behind all others: one stays if no row with a ``doc_id`` has its text.
+    """
+    kept = _winners(_marked(docs, salts)).select(row_key(F.col("digest"), F.col("winner")).alias("_row"))
+    rows = docs.withColumn("_row", row_key(_digest(_content()), F.col("doc_id").cast("long")))
+    return rows.dropDuplicates(["_row"]).join(kept, "_row", "left_semi").select(*docs.columns)

@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellweights.llm.exact_dedup import row_key
 from cellweights.session import new_work_path
 from cellweights.sources.parquet import write_and_reload
 
@@ -77,26 +78,35 @@ def mix_sources(
     sources form a source of their own.  Texts that are NULL or without words have size 0
     and are counted like others, adding nothing.  Rows without a ``doc_id`` take no part.
     """
+    named = docs.where(F.col("doc_id").isNotNull())
+    return _copies(named, [F.col("doc_id").cast("long").alias("doc_id")], F.xxhash64("doc_id"), weights, share, most, offset, strata)
+
+
+def _copies(
+    docs: DataFrame, names: list[Column], spread: Column, weights: Sequence[float], share: float, most: float, offset: float, strata: int
+) -> DataFrame:
+    """:func:`mix_sources` for rows that the columns ``names`` tell apart and order; the hash ``spread`` deals them to strata."""
     spark = docs.sparkSession
-    measured = docs.where(F.col("doc_id").isNotNull()).select(
-        F.col("doc_id").cast("long").alias("doc_id"),
+    measured = docs.select(
+        *names,
         F.col("source").cast("string").alias("source"),
         word_count(F.col("text")).alias("size"),
-        F.pmod(F.xxhash64("doc_id"), F.lit(strata)).alias("stratum"),
+        F.pmod(spread, F.lit(strata)).alias("stratum"),
     )
+    named = docs.select(*names).columns
     sized = write_and_reload(spark, measured, new_work_path(spark, "document-sizes"))
     counted = sized.groupBy("source", "size", "stratum").count()
     targets = source_targets(counted.groupBy("source").agg(F.sum(F.col("size") * F.col("count")).alias("source_size")), weights, share, most)
     in_source = Window.partitionBy("source").orderBy("size", "stratum").rowsBetween(Window.unboundedPreceding, -1)
     starts = counted.withColumn("before", F.coalesce(F.sum("count").over(in_source), F.lit(0)))
     starts = _join_source(starts, targets, []).drop("count")
-    in_stratum = Window.partitionBy("source", "size", "stratum").orderBy("doc_id")
+    in_stratum = Window.partitionBy("source", "size", "stratum").orderBy(*named)
     placed = _join_source(sized.withColumn("place", F.row_number().over(in_stratum)), starts, ["size", "stratum"])
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     upto = lambda place: F.floor(F.lit(float(offset)) + rate * place)
     place = F.col("before") + F.col("place")
     return placed.withColumn("copies", (upto(place) - upto(place - 1)).cast("long")).select(
-        "doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")
+        *named, "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")
     )
 
 
@@ -109,8 +119,24 @@ def _join_source(left: DataFrame, right: DataFrame, also: list[str]) -> DataFram
     return left.join(renamed, on).drop(*[f"{c}_right" for c in ["source", *also]])
 
 
-def take_mix(docs: DataFrame, **mixing) -> DataFrame:
-    """The documents of the mix: each row as often as :func:`mix_sources` takes it."""
-    copies = mix_sources(docs, **mixing).where("copies > 0").select("doc_id", F.col("copies").alias("_copies"))
-    taken = docs.join(copies, "doc_id")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+def take_mix(
+    docs: DataFrame,
+    weights: Sequence[float] = (3, 1, 2),
+    share: float = 1.5,
+    most: float = 2.0,
+    offset: float = 0.37,
+    strata: int = 16,
+) -> DataFrame:
+    """The documents of the mix: each row as often as :func:`mix_sources` takes it.
+
+    Rows without a ``doc_id`` take part.  Rows that share ``doc_id``, text and source are one document
+    that is taken as often as all of them together.
+    """
+    doc_id = F.col("doc_id").cast("long")
+    digest = F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary"), 256)
+    rows = docs.withColumn("_row", row_key(digest, doc_id, F.col("source")))
+    spread = F.when(doc_id.isNull(), F.xxhash64("_row")).otherwise(F.xxhash64("doc_id"))
+    mixed = _copies(rows, [doc_id.alias("doc_id"), F.col("_row")], spread, weights, share, most, offset, strata)
+    copies = mixed.groupBy("_row").agg(F.sum("copies").alias("_copies")).where("_copies > 0")
+    taken = rows.dropDuplicates(["_row"]).join(copies, "_row")
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(*docs.columns)

@@ -89,12 +89,13 @@ def pack_documents(
     group: int = 512,
     end_id: int = 0,
     added: Mapping[str, int] | None = None,
+    unnamed: bool = False,
 ) -> DataFrame:
     """Cut the tokens of all documents into pieces and place each piece in a sequence.
 
     ``ranks`` is the content of a byte-level rank file and ``added`` the ids of further tokens
     (:class:`TextIds`).  Every document is its ids followed by ``end_id``; a NULL or empty text is that
-    one id.  Rows without a ``doc_id`` take no part.
+    one id.  Rows without a ``doc_id`` take part only if ``unnamed`` is set; their pieces have none either.
     ``group`` documents are packed together; rests longer than ``largest_rest`` are cut in two
     or more, which lets the windows fill evenly.
 
@@ -103,7 +104,7 @@ def pack_documents(
     sequence.  Sequence ids are unique, not consecutive.  Repeated rows are packed as often
     as they occur; an empty table gives an empty result.
     """
-    texts = docs.where(F.col("doc_id").isNotNull()).select(
+    texts = docs.where(F.col("doc_id").isNotNull() | F.lit(unnamed)).select(
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
     )
 

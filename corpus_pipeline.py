@@ -37,7 +37,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The token ids of ``docs`` in sequences of 1024."""
-    return packing.pack_documents(docs, rank_file(), added=added_tokens())
+    return packing.pack_documents(docs, rank_file(), added=added_tokens(), unnamed=True)
 
 
 STAGES = [

@@ -68,7 +68,7 @@ def test_exact_groups_of_odd_rows(odd_documents):
     check_exact(odd_documents)
     kept = exact_dedup.drop_exact_copies(odd_documents)
     assert kept.columns == odd_documents.columns
-    assert {r["doc_id"] for r in kept.collect()} == {2, 4, 5, 6, 7, 8, 9, 10, 11}
+    assert sorted((r["doc_id"] or 0) for r in kept.collect()) == [0, 2, 4, 5, 6, 7, 8, 9, 10, 11]
 
 
 def test_exact_groups_run_without_python(documents):
