@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellweights.llm import chat, exact_dedup, language, language_model, mixing, near_dedup, packing, passage_dedup, quality, vector_search
+from cellweights.llm import chat, exact_dedup, language, language_model, manifest, mixing, near_dedup, packing, passage_dedup, quality, vector_search
 from cellweights.session import table_path
 
 
@@ -95,3 +95,9 @@ def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> D
     """What is left of ``documents`` without the 50-byte strings that an earlier one has."""
     cleaned = passage_dedup.remove_repeated_passages(_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def verified_documents(recorded: DataFrame, received: DataFrame) -> DataFrame:
+    """Every row of ``received`` against a manifest of ``recorded``, with a digest of its proof."""
+    found = manifest.verify(manifest.build_manifest(recorded), received)
+    return found.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest().alias("proof_sha256"), "folded_root", "verified")
