@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellweights.llm import chat, exact_dedup, language, language_model, manifest, mixing, near_dedup, packing, passage_dedup, quality, vector_search
+from cellweights.llm import adaptive_rules, chat, exact_dedup, language, language_model, manifest, mixing, near_dedup, packing, passage_dedup, quality, vector_search
 from cellweights.session import table_path
 
 
@@ -101,3 +101,10 @@ def verified_documents(recorded: DataFrame, received: DataFrame) -> DataFrame:
     """Every row of ``received`` against a manifest of ``recorded``, with a digest of its proof."""
     found = manifest.verify(manifest.build_manifest(recorded), received)
     return found.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest().alias("proof_sha256"), "folded_root", "verified")
+
+
+def usual_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of ``documents`` keep to what is usual in their language and source, and what was counted in them."""
+    return adaptive_rules.judge_quality(_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "outside"
+    )
