@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellweights.llm import adaptive_rules, chat, exact_dedup, language, language_model, manifest, mixing, near_dedup, packing, passage_dedup, quality, vector_search
+from cellweights.llm import adaptive_rules, chat, conversation_trie as trie, exact_dedup, language, language_model, manifest, mixing, near_dedup, packing, passage_dedup, quality, vector_search
 from cellweights.session import table_path
 
 
@@ -108,3 +108,8 @@ def usual_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return adaptive_rules.judge_quality(_table(spark, data_dir, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "outside"
     )
+
+
+def conversation_trie(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The turns that ``conversations`` share from their start, as a trie."""
+    return trie.prefix_trie(turns, conversations)
