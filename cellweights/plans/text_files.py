@@ -4,21 +4,29 @@ The data folder holds ``contacts`` (headerless comma-separated files), ``contact
 column names, separated by ``", "``, without the label) and ``trials`` (pipe-separated files, each
 starting with its own header line).  For :func:`rank_named_text` it holds ``table`` (headerless
 comma-separated files of any width) and ``table.names`` (their column names, separated by ``","``).
+
+:func:`read_quoted_text` finds one table in two layouts: ``comma`` (headerless, comma-separated) with its
+``comma.names``, and ``pipe`` (pipe-separated, with a header in each file).  :func:`read_sequence_text` reads
+the files in ``sequences``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cellweights.operators.columns import feature_columns
 from cellweights.plans.preparation import prepare_table
 from cellweights.plans.weighing import rank_value_frame, value_frame
 from cellweights.session import new_work_path
-from cellweights.sources import landed
+from cellweights.sources import landed, quoted, sequences
 from cellweights.sources.parquet import write_and_reload, write_new_parquet
 
+#: Columns of the quoted text tables.
+TEXT_COLUMNS = {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"}
+
 
 def _ingested(spark: SparkSession, records: DataFrame, bad_lines: DataFrame, out: str) -> DataFrame:
     write_new_parquet(bad_lines, f"{out}/quarantine")
@@ -58,3 +66,22 @@ def rank_named_text(
     return rank_value_frame(
         spark, values, "row_id", len(features), names=features, k=k, export_path=new_work_path(spark, "weighted-text"),
     )
+
+
+def read_quoted_text(spark: SparkSession, data_dir: str, types: Mapping[str, str] = TEXT_COLUMNS) -> DataFrame:
+    """The records of both layouts, with ``layout`` first, in the columns of ``types``.
+
+    Each layout becomes a Parquet table of its own, with the damaged records in its quarantine.
+    """
+    root, out = data_dir.rstrip("/"), new_work_path(spark, "quoted-text")
+    body = spark.read.text(f"{root}/comma.names", wholetext=True).first()["value"]
+    comma, _ = quoted.ingest_quoted_text(spark, f"{root}/comma", quoted.layout_from_names(body, types), ",", f"{out}/comma")
+    pipe, _ = quoted.ingest_quoted_text(spark, f"{root}/pipe", list(types.items()), "|", f"{out}/pipe", header=True)
+    columns = [f"`{name}`" for name in types]
+    return comma.select(F.lit("comma").alias("layout"), *columns).union(pipe.select(F.lit("pipe"), *columns))
+
+
+def read_sequence_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``pair_id, window_i`` of every record of the sequence files; records without a number go to a quarantine."""
+    path, out = f"{data_dir.rstrip('/')}/sequences", new_work_path(spark, "sequences")
+    return sequences.ingest_sequences(spark, path, out, "pair_id", "window_i")[0]
