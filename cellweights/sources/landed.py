@@ -13,7 +13,7 @@ quarantine with a reason, never to the output.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -161,6 +161,18 @@ def split_fields(line: Column, separator: str) -> Column:
     return F.split(line, "\\" + separator if separator in "|.^$*+?()[]{}\\" else separator, -1)
 
 
+def quoted_fields(line: Column, separator: str) -> Column:
+    """All fields of a line; a field in double quotes may hold separators, and quotes in it are doubled.
+
+    A field that only starts with a quote, or has text after the closing one, is taken as written.
+    """
+    cut = f"\\x{{{ord(separator):x}}}"
+    whole = rf'{cut}(?:"([^"]*+(?:""[^"]*+)*+)"(?={cut}|\z)|([^{cut}]*+))'
+    found = lambda group: F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(whole), F.lit(group))
+    unquoted = F.zip_with(found(1), found(2), lambda inside, plain: F.concat(F.replace(inside, F.lit('""'), F.lit('"')), plain))
+    return F.when(F.contains(line, F.lit('"')), unquoted).otherwise(split_fields(line, separator))
+
+
 def field_ok(field: Column, type_name: Column) -> Column:
     """TRUE when a field is empty or parses as the type named in ``type_name``."""
     return (
@@ -172,8 +184,10 @@ def field_ok(field: Column, type_name: Column) -> Column:
     )
 
 
-def check_fields(lines: DataFrame, layout: Sequence[tuple[str, str]], separator: str) -> DataFrame:
-    """Add ``fields``, ``n_fields`` and ``reason`` (NULL for a good line).
+def check_fields(
+    lines: DataFrame, layout: Sequence[tuple[str, str]], separator: str, cut: Callable[[Column, str], Column] = split_fields
+) -> DataFrame:
+    """Add ``fields``, made by ``cut``, ``n_fields`` and ``reason`` (NULL for a good line).
 
     ``reason`` is ``field_count`` when the count differs from the layout, else
     ``type:<column>`` for the first column whose non-empty field does not parse.  The
@@ -181,7 +195,7 @@ def check_fields(lines: DataFrame, layout: Sequence[tuple[str, str]], separator:
     """
     types = F.array(*[F.lit(t) for _, t in layout])
     names = F.array(*[F.lit(n) for n, _ in layout])
-    out = lines.withColumn("fields", split_fields(F.col("line"), separator)).withColumn(
+    out = lines.withColumn("fields", cut(F.col("line"), separator)).withColumn(
         "n_fields", F.size("fields").cast("int")
     )
     first_bad = F.array_position(F.zip_with("fields", types, field_ok), False)
@@ -291,7 +305,8 @@ def read_delimited_text(
 ) -> tuple[DataFrame, DataFrame]:
     """Read delimited text files against a declared layout: ``(records, quarantine)``.
 
-    Records have the layout's columns; empty lines are skipped.  With ``header``, each file must
+    Records have the layout's columns; empty lines are skipped.  Fields may be quoted but hold no line
+    breaks (:mod:`cellweights.sources.quoted` reads those).  An empty field, quoted or not, is NULL.  With ``header``, each file must
     start with it (the job fails otherwise), and no line equal to it is a record.  Quarantined
     lines are ``file_name, line, n_fields, reason``; a header repeated further down its file is
     among them with the reason ``header``.
@@ -301,7 +316,7 @@ def read_delimited_text(
     if header is not None:
         check_headers(lines, header)
         data = data.where(F.col("line") != F.lit(header))
-    checked = check_fields(data, layout, separator)
+    checked = check_fields(data, layout, separator, cut=quoted_fields)
     bad_lines = checked.where(F.col("reason").isNotNull()).select("file_name", "line", "n_fields", "reason")
     if header is not None:
         headers = lines.where(F.col("line") == F.lit(header)).groupBy("file_name").agg(F.count(F.lit(1)).alias("n"))
@@ -316,12 +331,12 @@ def read_named_text(spark: SparkSession, path: str, names: Sequence[str], text_c
     """Headerless comma-separated text of any width, its columns named by position.
 
     A column is ``double`` if every field with a value is a number or ``NaN``, else ``string``;
-    ``text_columns`` stay as written.  Empty fields are NULL.  Fails if a name is empty or repeats,
+    ``text_columns`` stay text.  Fields may be quoted; empty ones are NULL.  Fails if a name is empty or repeats,
     or if a line has another number of fields than there are names.
     """
     if len(set(names)) != len(names) or "" in names:
         raise ValueError("the names of the columns must be distinct and not empty")
-    fields = split_fields(F.col("line"), ",")
+    fields = quoted_fields(F.col("line"), ",")
     cells = lines_from_text(spark, path).where("line != ''").select(fields.alias("f"))
     value = [empty_to_null(F.get("f", F.lit(i))) for i in range(len(names))]
     found = cells.agg(

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellweights.plans import text_files
+from cellweights.sources.landed import quoted_fields, read_delimited_text
 from cellweights.sources.quoted import ingest_quoted_text, layout_from_names
 from cellweights.sources.sequences import ingest_sequences
 
@@ -58,3 +59,21 @@ def test_sequences_in_one_split_file(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", split)
     assert sorted(map(tuple, records.collect())) == sorted([*want, (901, "x y")])
     assert [r["record"] for r in bad.collect()] == ["second\nz\n"]
+
+
+@pytest.mark.parametrize("separator", [",", "|", "\t", "^", "]"])
+def test_fields_of_single_lines(spark, separator):
+    lines = {
+        '"a,b",c': ["a,b", "c"], ',"",': ["", "", ""], '"say ""hi""",': ['say "hi"', ""], 'a"b,"c"d,"open': ['a"b', '"c"d', '"open'],
+        "plain,": ["plain", ""], '"",""""': ["", '"'],
+    }
+    rows = [(line.replace(",", separator), [f.replace(",", separator) for f in fields]) for line, fields in lines.items()]
+    df = spark.createDataFrame(rows, "line string, want array<string>")
+    assert df.select(quoted_fields(F.col("line"), separator).alias("got"), "want").where("got != want").collect() == []
+
+
+def test_quoted_fields_in_files_that_are_split(spark, tmp_path):
+    (tmp_path / "part.csv").write_text('1,"a, b",2.5\r\n"2","""c""","3"\n3,"a, b\n')
+    records, bad = read_delimited_text(spark, str(tmp_path), list(TYPES.items()), ",")
+    assert {tuple(r) for r in records.collect()} == {(1, "a, b", 2.5), (2, '"c"', 3.0)}
+    assert [r["reason"] for r in bad.collect()] == ["type:size"]
