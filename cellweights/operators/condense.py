@@ -9,28 +9,33 @@ misclassified row nearest to ``p`` among those whose nearest member is ``p`` joi
 
 * :func:`condense_buckets` condenses every bucket of a table inside a task of its own.
   Buckets are bounded, so this is the variant for tables that grow.
-* :func:`condense_table` condenses one table as a whole, in Spark rounds.  Every round is
-  an aggregation keyed by member, which picks the joining rows, and a pass that folds them
-  into every row's running nearest member.  The joining rows stream through the driver in
-  chunks of at most ``CHUNK_ROWS``, one pass for each.  The row state is checkpointed after
-  every pass, so a lost executor recomputes at most one.
+* :func:`condense_table` condenses one table as a whole, in Spark rounds.  Rows lie in units of near
+  rows (:mod:`cellweights.operators.boxes`).  Each round picks the joining rows by an aggregation keyed by
+  member and joins them to the units where they can be the nearest member of some row: those whose box is
+  no farther from them than the unit's worst nearest distance.  Members are only ever rows of Spark
+  tables.  The row state is checkpointed every round, so a lost executor recomputes at most one.
 """
 
 from __future__ import annotations
 
-from itertools import batched
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from cellweights.operators.boxes import UNIT_ROWS, Units, in_units, squared_distance_to_boxes
 from cellweights.operators.neighbours import (
-    CHUNK_ROWS,
+    NO_ID,
+    TILE_CELLS,
+    column_values,
+    filled_values,
+    matrix,
     nearest_block,
-    nearest_in_set,
     squared_distances,
-    with_empty_nearest,
 )
 from cellweights.session import checkpointed
 
@@ -104,18 +109,64 @@ def joining_rows(state: DataFrame) -> DataFrame:
     return best.select("b.vector_id", "b.label", "b.features")
 
 
-def condense_table(rows: DataFrame) -> DataFrame:
+def condense_table(rows: DataFrame, unit_rows: int = UNIT_ROWS) -> DataFrame:
     """``rows`` with ``round`` (NULL outside the subset) and the nearest member's ``nn_label``.
 
-    ``rows`` has ``vector_id``, ``label`` (a few values) and ``features``, without NULLs.
+    ``rows`` has ``vector_id``, ``label`` (a few values) and ``features`` of one width, without NULLs.
     """
     rows = rows.select("vector_id", "label", "features")
-    state = with_empty_nearest(rows).withColumn("round", F.lit(None).cast("int"))
-    joining, step, grows = start_rows(rows), 0, True
-    while grows:
-        grows = False
-        for members in batched(joining.toLocalIterator(), CHUNK_ROWS):
-            state = nearest_in_set(state, members, joined=step).transform(checkpointed)
-            grows = True
-        joining, step = joining_rows(state), step + 1
+    units = in_units(rows, unit_rows)
+    state = units.rows.selectExpr(
+        "*", "CAST(NULL AS int) AS round", "CAST(NULL AS bigint) AS nn_id", "CAST(NULL AS double) AS nn_label", "CAST(NULL AS double) AS nn_dist"
+    )
+    joining, step, worst, wrong = start_rows(rows), 0, np.full(len(units.ids), np.inf), len(units.ids)
+    misclassified = F.count_if(F.col("round").isNull() & (F.col("nn_label") != F.col("label"))).alias("wrong")
+    while wrong:
+        sent = _units_in_reach(joining, units, worst)
+        both = state.withColumn("sent", F.lit(False)).unionByName(sent.withColumn("sent", F.lit(True)), allowMissingColumns=True)
+        seen = Observation()
+        state = both.groupBy("unit").applyInArrow(_joined(step), state.schema).observe(seen, misclassified).transform(checkpointed)
+        wrong, joining, step = seen.get["wrong"], joining_rows(state), step + 1
+        if step & (step - 1) == 0:
+            # Nearest distances only ever shrink, so old ones stay valid bounds.
+            found = state.groupBy("unit").agg(F.max("nn_dist").alias("worst")).orderBy("unit").collect()
+            worst = np.array([row["worst"] for row in found])
     return state.select("vector_id", "label", "features", "round", "nn_label")
+
+
+def _units_in_reach(members: DataFrame, units: Units, worst: np.ndarray) -> DataFrame:
+    """``members`` once for every ``unit`` that may hold a row nearer to them than to its nearest member."""
+    ids, low, high = units.ids, units.low, units.high
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = max(1, TILE_CELLS // len(ids))
+        for part in (batch.slice(at, tile) for batch in batches for at in range(0, batch.num_rows, tile)):
+            member, unit = np.nonzero(squared_distance_to_boxes(matrix(part, "features"), low, high) <= worst)
+            sent = part.take(pa.array(member))
+            yield pa.RecordBatch.from_arrays([*sent.columns, pa.array(ids[unit])], [*sent.schema.names, "unit"])
+
+    return members.mapInArrow(send, "vector_id long, label double, features array<double>, unit long")
+
+
+def _joined(step: int):
+    """Group function: a unit's rows after the members ``sent`` to it have joined in round ``step``."""
+
+    def update(both: pa.Table) -> pa.Table:
+        rows, members = both.filter(pc.invert(both["sent"])).drop_columns("sent"), both.filter(both["sent"])
+        if not rows.num_rows or not members.num_rows:
+            return rows
+        ids, labels = column_values(members, "vector_id"), column_values(members, "label")
+        near, dist = filled_values(rows, "nn_id", NO_ID), filled_values(rows, "nn_dist", np.inf)
+        found, d = nearest_block(matrix(rows, "features"), matrix(members, "features"), ids)
+        better = (d < dist) | ((d == dist) & (ids[found] < near))
+        rounds = filled_values(rows, "round", -1)
+        rounds = np.where(np.isin(column_values(rows, "vector_id"), ids), np.int32(step), rounds)
+        new = {
+            "nn_id": pa.array(np.where(better, ids[found], near)),
+            "nn_label": pa.array(np.where(better, labels[found], filled_values(rows, "nn_label", np.nan))),
+            "nn_dist": pa.array(np.where(better, d, dist)),
+            "round": pa.array(rounds, mask=rounds < 0),
+        }
+        return pa.table([new.get(name, rows[name]) for name in rows.column_names], names=rows.column_names)
+
+    return update

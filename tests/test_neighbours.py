@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from cellweights.functions.keyed import key_hash_text
-from cellweights.operators import condense, neighbours
+from cellweights.operators import neighbours
+from cellweights.operators.boxes import in_units, squared_distance_to_boxes
 from cellweights.operators.condense import condense_buckets, condense_table
 from cellweights.operators.neighbours import knn, squared_distances
 from cellweights.operators.selection import knn_accuracy, rmhc_bucket, rmhc_select
@@ -73,11 +75,11 @@ def test_knn_matches_brute_force_across_cells_and_blocks(spark):
     assert got == expected
 
 
-def test_condensed_table_matches_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("unit_rows", [9, 100_000])
+def test_condensed_table_matches_brute_force(spark, unit_rows):
     df, ids, labels, x = _made_up_vectors(spark)
     expected = _brute_fcnn(ids, labels, x)
-    monkeypatch.setattr(condense, "CHUNK_ROWS", 7)  # several passes a round
-    rows = condense_table(df).collect()
+    rows = condense_table(df, unit_rows).collect()
     assert {r["vector_id"]: r["round"] for r in rows if r["round"] is not None} == expected
     members = np.isin(ids, list(expected))
     d = squared_distances(x, x[members])
@@ -85,6 +87,20 @@ def test_condensed_table_matches_brute_force(spark, monkeypatch):
     assert {r["vector_id"]: r["nn_label"] for r in rows} == dict(zip(ids.tolist(), labels[members][nearest].tolist()))
 
 
+def test_units_are_bounded_and_inside_their_boxes(spark):
+    """Half of the rows are copies of one vector, and a dimension is constant."""
+    x = np.random.default_rng(2).normal(size=(3000, 3)) * [1, 5, 0]
+    x[::2] = [1, 2, 0]
+    df = spark.createDataFrame([(i, row) for i, row in enumerate(x.tolist())], "vector_id bigint, features array<double>")
+    units = in_units(df, 100)
+    found = units.rows.toPandas()
+    sizes = found.groupby("unit").size()
+    assert list(sizes.index) == list(units.ids) and sizes.sum() == 3000 and sizes.max() < 200
+    at = np.searchsorted(units.ids, found["unit"])
+    away = squared_distance_to_boxes(np.stack(found["features"]), units.low, units.high)
+    assert (away[np.arange(3000), at] == 0).all() and (away > 0).mean() > 0.5
+
+
 def test_condensed_buckets_are_independent(spark):
     df, ids, labels, x = _made_up_vectors(spark)
     bucket = (ids % 3).astype(int)
