@@ -95,9 +95,15 @@ def ranked_dictionaries(
     without gathering any dictionary into one task.  The ranked dictionaries are
     checkpointed, since each is joined back once per column.
     """
+    return ranked_counts(value_counts(df, cols).transform(checkpointed), order, window_entries)
+
+
+def ranked_counts(
+    counts: DataFrame, order: str = "desc", window_entries: int = WINDOW_RANK_ENTRIES,
+) -> tuple[DataFrame, dict[str, tuple[int, int]]]:
+    """:func:`ranked_dictionaries` of values that are counted and stored already (``feature, value, n``)."""
     if order not in ("desc", "asc"):
         raise ValueError("order must be 'desc' or 'asc'")
-    counts = value_counts(df, cols).transform(checkpointed)
     sizes = dictionary_sizes(counts)
     by_count = F.col("n").desc() if order == "desc" else F.col("n").asc()
     largest = max((entries for entries, _ in sizes.values()), default=0)
