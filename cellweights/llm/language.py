@@ -7,6 +7,7 @@ fewest bytes wins.  When the runner-up needs hardly more bytes, the answer is re
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -23,20 +24,28 @@ def comparable(text: str) -> bytes:
     return text.lower().encode("utf-8", "replace").translate(None, NOT_LETTERS)
 
 
-def language_samples(labelled: DataFrame, texts_per_language: int = 100, dictionary_bytes: int = 110_000) -> dict[str, bytes]:
+def language_samples(labelled: DataFrame, texts_per_language: int = 100, dictionary_bytes: int = 110_000, pieces: int = 8) -> dict[str, bytes]:
     """One sample of comparable text per language of ``labelled`` (``doc_id, text, lang``).
 
-    Takes at most ``texts_per_language`` texts, the first by a hash of ``doc_id``, and of them at
-    most ``dictionary_bytes``.  Rows without text or language teach nothing.
+    Takes at most ``texts_per_language`` texts, the first by a hash of ``doc_id``.  They share ``dictionary_bytes``
+    evenly, and a text longer than its share gives ``pieces`` from its start to its end.  Rows without text or
+    language teach nothing.
     """
     usable = labelled.where("lang IS NOT NULL AND text IS NOT NULL AND doc_id IS NOT NULL")
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = usable.select("doc_id", "lang").withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= texts_per_language)
-    ids = [row["doc_id"] for row in chosen.select("doc_id").collect()]
-    share = dictionary_bytes // max(1, texts_per_language // 2)
+    found = chosen.select("doc_id", "lang").collect()
+    if not found:
+        return {}
+    shares = {lang: dictionary_bytes // n for lang, n in Counter(row["lang"] for row in found).items()}
+    share = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])[F.col("lang")]
+    length = F.floor(share / pieces).cast("int")
+    last = F.greatest(F.length("text") - length, F.lit(0))
+    at = F.transform(F.sequence(F.lit(0), F.lit(pieces - 1)), lambda i: F.substr("text", F.floor(i * last / max(1, pieces - 1)).cast("int") + 1, length))
+    parts = F.when(F.length("text") > share, F.array_join(at, " ")).otherwise(F.col("text")).alias("text")
     samples: dict[str, list[bytes]] = {}
-    for row in usable.where(F.col("doc_id").isin(ids)).select("lang", F.left("text", F.lit(8 * share)).alias("text"), "doc_id").collect() if ids else []:
-        samples.setdefault(row["lang"], []).append(comparable(row["text"])[:share])
+    for row in usable.where(F.col("doc_id").isin([row["doc_id"] for row in found])).select("lang", parts).collect():
+        samples.setdefault(row["lang"], []).append(comparable(row["text"])[: shares[row["lang"]] - 1])
     return {lang: b"\n".join(sorted(parts))[:dictionary_bytes] for lang, parts in sorted(samples.items())}
 
 
@@ -67,11 +76,12 @@ def identify_language(
 
 
 def keep_identified(
-    docs: DataFrame, samples: dict[str, bytes], block: int = 4096, narrow: float = 0.02, level: int = 5, telling: int = 256
+    docs: DataFrame, samples: dict[str, bytes], block: int = 512, narrow: float = 0.02, level: int = 5, telling: int = 256
 ) -> DataFrame:
-    """``docs`` without texts that have no letter or that mix or miss the languages of ``samples``, in one pass.
+    """``docs`` without texts that have no letter or that miss the languages of ``samples``, in one pass.
 
-    A margin below ``narrow`` speaks against a text only if the runner-up needs ``telling`` bytes or more.  In
+    Every ``block`` of bytes is compared by itself, so a text may change its language on the way.  A margin below
+    ``narrow`` over all blocks speaks against a text only if the runners-up need ``telling`` bytes or more.  In
     less, one match of a few bytes makes the whole margin, and very short texts match no dictionary at
     all; such texts stay.  Without ``samples``, every text with a letter stays.
     """
@@ -79,7 +89,7 @@ def keep_identified(
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coders = _coders(samples, level)
         for batch in batches:
-            clear = [_has_letter(text) and not _unclear(_sizes(text, coders, block), narrow, telling) for text in batch.column("text").to_pylist()]
+            clear = [_has_letter(text) and not _unclear(text, coders, block, narrow, telling) for text in batch.column("text").to_pylist()]
             yield batch.filter(pa.array(clear, pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
@@ -105,8 +115,13 @@ def _sizes(text: str, coders: dict, block: int) -> list[tuple[int, str]]:
     return sorted((sum(len(coder.compress(b)) for b in blocks), lang) for lang, coder in coders.items())
 
 
-def _unclear(sizes: list[tuple[int, str]], narrow: float, telling: int) -> bool:
-    return len(sizes) > 1 and sizes[1][0] >= telling and 1 - sizes[0][0] / sizes[1][0] < narrow
+def _unclear(text: str, coders: dict, block: int, narrow: float, telling: int) -> bool:
+    if len(coders) < 2:
+        return False
+    data = comparable(text)
+    sizes = [sorted(len(coder.compress(data[i : i + block])) for coder in coders.values()) for i in range(0, len(data), block)]
+    best, second = sum(size[0] for size in sizes), sum(size[1] for size in sizes)
+    return second >= telling and 1 - best / second < narrow
 
 
 def _identified(text: str | None, coders: dict, block: int, narrow: float) -> tuple[str, float, bool]:

@@ -9,8 +9,10 @@ equal length; the number of windows rises while one of them exceeds the sequence
 from __future__ import annotations
 
 import base64
+import json
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from cellweights.llm.differencing import windows
 
@@ -55,20 +58,28 @@ def packed(ids: list[int]) -> bytes:
 class TextIds:
     """Token ids of texts, packed, by a byte-level rank file (lines of base64 token and rank).
 
-    ``added`` has the ids of tokens beside that vocabulary, such as the end of a text.  Where a text spells one
-    of them it becomes that id, and what stands before and after is tokenized by itself.  At most
-    ``remembered`` words are kept.
+    ``vocabulary``, the JSON file of the same tokenizer, adds tokens such as the end of a text.  Where a text spells
+    one it becomes that token's id, and what stands before and after is tokenized by itself.  That file's own
+    tokenizer takes the texts with over ``longest_gap`` characters of white space in a row, whose splitting
+    exhausts the stack of the faster one.  At most ``remembered`` words are kept.
     """
 
-    def __init__(self, ranks: bytes, added: Mapping[str, int] | None = None, pattern: str = BYTE_LEVEL_WORDS, remembered: int = 1_000_000):
+    def __init__(self, ranks: bytes, vocabulary: str, pattern: str = BYTE_LEVEL_WORDS, remembered: int = 1_000_000, longest_gap: int = 10_000):
         lines = (line.split() for line in ranks.splitlines() if line)
         merges = {base64.b64decode(token): int(rank) for token, rank in lines}
         self.coding = tiktoken.Encoding("packing", pat_str=pattern, mergeable_ranks=merges, special_tokens={})
         self.words = WordIds(self.coding, remembered)
-        self.added = {token: packed([i]) for token, i in (added or {}).items()}
+        self.added = {token["content"]: packed([token["id"]]) for token in json.loads(vocabulary)["added_tokens"]}
         self.at_added = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")")
+        self.vocabulary, self.longest_gap = vocabulary, longest_gap
+
+    @cached_property
+    def patient(self) -> Tokenizer:
+        return Tokenizer.from_str(self.vocabulary)
 
     def __call__(self, text: str) -> bytes:
+        if len(text) > self.longest_gap and max(map(len, re.findall(r"\s+", text)), default=0) > self.longest_gap:
+            return packed(self.patient.encode(text, add_special_tokens=False).ids)
         if not any(token in text for token in self.added):
             return self._ordinary(text)
         return b"".join(self.added.get(part) or self._ordinary(part) for part in self.at_added.split(text))
@@ -84,16 +95,16 @@ class TextIds:
 def pack_documents(
     docs: DataFrame,
     ranks: bytes,
+    vocabulary: str,
     sequence: int = 1024,
     largest_rest: int = 512,
     group: int = 512,
     end_id: int = 0,
-    added: Mapping[str, int] | None = None,
     unnamed: bool = False,
 ) -> DataFrame:
     """Cut the tokens of all documents into pieces and place each piece in a sequence.
 
-    ``ranks`` is the content of a byte-level rank file and ``added`` the ids of further tokens
+    ``ranks`` is the content of a byte-level rank file and ``vocabulary`` that of the same tokenizer's JSON file
     (:class:`TextIds`).  Every document is its ids followed by ``end_id``; a NULL or empty text is that
     one id.  Rows without a ``doc_id`` take part only if ``unnamed`` is set; their pieces have none either.
     ``group`` documents are packed together; rests longer than ``largest_rest`` are cut in two
@@ -109,7 +120,7 @@ def pack_documents(
     )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        to_ids = TextIds(ranks, added)
+        to_ids = TextIds(ranks, vocabulary)
         sequence_id = (TaskContext.get().partitionId() << 36) - 1
         end = packed([end_id])
         for batch in batches:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,10 +26,10 @@ def rank_file(folder: str | None = None) -> bytes:
         return file.read()
 
 
-def added_tokens(folder: str | None = None) -> dict[str, int]:
-    """The ids of the tokens that the same vocabulary has beside its ranks, such as the end of a text."""
+def vocabulary_file(folder: str | None = None) -> str:
+    """The JSON file of the same tokenizer, with the tokens that it has beside its ranks, such as the end of a text."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
-        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+        return file.read()
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +44,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every token of ``documents`` lies in training sequences of 1024 tokens."""
-    pieces = packing.pack_documents(_table(spark, data_dir, "documents"), rank_file(), added=added_tokens())
+    pieces = packing.pack_documents(_table(spark, data_dir, "documents"), rank_file(), vocabulary_file())
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )

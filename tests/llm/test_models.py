@@ -54,6 +54,28 @@ def test_long_texts_of_no_clear_language_go(spark):
     assert [r["doc_id"] for r in language.keep_identified(table, samples).collect()] == [1]
 
 
+def test_texts_that_change_their_language_stay(spark, documents):
+    """Long clean texts joined from halves in different languages, some in turns of a few words."""
+    samples = language.language_samples(documents)
+    prose = documents.where("lang IS NOT NULL AND length(text) BETWEEN 800 AND 3000 AND text NOT RLIKE '[#*$%&|!0-9]'").orderBy("doc_id").limit(200)
+    texts = [row["text"] for row in prose.collect()]
+    mixed = [a + "\n" + b for a, b in zip(texts, texts[::-1])]
+    table = spark.createDataFrame(list(enumerate(mixed)), "doc_id long, text string")
+    assert len(mixed) > 50 and language.keep_identified(table, samples).count() == len(mixed)
+
+
+def test_all_parts_of_a_text_teach(spark):
+    """Made-up texts whose words tell their place; all of them share the sample evenly."""
+    texts = [(i, "xx", " ".join(f"{chr(97 + i)}{chr(97 + at // 400)}" * 2 for at in range(8000))) for i in range(10)]
+    sample = language.language_samples(spark.createDataFrame(texts, "doc_id long, lang string, text string"), dictionary_bytes=20_000)["xx"]
+    assert len(sample) <= 20_000
+    shares = dict(zip("abcdefghij", sample.split(b"\n"), strict=True))
+    assert min(map(len, shares.values())) > 0.9 * 2000
+    for text, share in shares.items():
+        places = {word[1:2] for word in share.split() if len(word) == 4}
+        assert {b"a", b"t"} < places and len(places) >= 8 and all(word[:1] == text.encode() for word in share.split() if len(word) == 4)
+
+
 def test_quality_of_held_out_documents(spark, data_dir):
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     found = queries.document_quality(spark, data_dir).where("held_out").join(labels, "doc_id").collect()

@@ -17,7 +17,7 @@ from cellweights.llm.differencing import difference, windows
 
 def check_packed(df, ranks, most_padding=None):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    rows = packing.pack_documents(df, ranks, added=queries.added_tokens()).collect()
+    rows = packing.pack_documents(df, ranks, queries.vocabulary_file()).collect()
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in rows:
         pieces[r["doc_id"]].append((r["start"], np.frombuffer(r["ids"], "<u4").tolist(), r["doc_tokens"], r["length"]))
@@ -48,7 +48,14 @@ def test_documents_packed(documents, ranks):
 
 def test_odd_rows_packed(odd_documents, ranks):
     check_packed(odd_documents, ranks)
-    assert packing.pack_documents(odd_documents.where(F.lit(False)), ranks).count() == 0
+    assert packing.pack_documents(odd_documents.where(F.lit(False)), ranks, queries.vocabulary_file()).count() == 0
+
+
+def test_texts_with_long_runs_of_one_character(spark, ranks):
+    """Made-up texts of a million spaces, line feeds and other characters in a row."""
+    n = 1_000_000
+    texts = [" " * n, "a" + "\n" * n + "b", "=" * n, "x \n" * (n // 3), "a<|endoftext|>" + "\t " * (n // 2), "\u3000" * 20_000 + "é"]
+    check_packed(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), ranks)
 
 
 def test_texts_that_spell_an_added_token(spark, ranks):
