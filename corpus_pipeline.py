@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cellweights.llm import exact_dedup, language, mixing, near_dedup, packing
-from cellweights.llm.queries import added_tokens, rank_file
+from cellweights.llm.queries import rank_file, vocabulary_file
 from cellweights.session import new_work_path, table_path
 from cellweights.sources.parquet import write_and_reload
 
@@ -37,7 +37,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The token ids of ``docs`` in sequences of 1024."""
-    return packing.pack_documents(docs, rank_file(), added=added_tokens(), unnamed=True)
+    return packing.pack_documents(docs, rank_file(), vocabulary_file(), unnamed=True)
 
 
 STAGES = [
