@@ -78,7 +78,8 @@ class TextIds:
         return Tokenizer.from_str(self.vocabulary)
 
     def __call__(self, text: str) -> bytes:
-        if len(text) > self.longest_gap and max(map(len, re.findall(r"\s+", text)), default=0) > self.longest_gap:
+        # A longer gap shows as white space at two places in a row, half its length apart.
+        if re.search(r"\s\s", text[:: self.longest_gap // 2]) and max(map(len, re.findall(r"\s+", text))) > self.longest_gap:
             return packed(self.patient.encode(text, add_special_tokens=False).ids)
         if not any(token in text for token in self.added):
             return self._ordinary(text)
