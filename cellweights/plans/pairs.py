@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellweights.functions.keyed import cell_start_state, start_weight
@@ -31,6 +31,7 @@ from cellweights.operators.resumable import resumable_search
 from cellweights.operators.sampling import balance_classes, bernoulli_sample
 from cellweights.operators.scaling import column_extrema as extrema_of
 from cellweights.operators.search import advance_states, cell_rows
+from cellweights.operators.separation import class_separation, rank_correlations
 from cellweights.operators.weights import array_left_sum
 from cellweights.plans.preparation import prepare_table
 from cellweights.plans.weighing import (
@@ -277,6 +278,27 @@ def rank_pair_features_lagged(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_pairs(spark, data_dir, "lagged", 1000)
 
 
+def rank_features_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each feature alone separates the classes, beside its rank by weight products.
+
+    ``label_rank`` is 1 for the ``auc`` farthest from one half, in either direction.
+    """
+    vf, features = _prepared_values(spark, data_dir)
+    by_weight = rank_value_frame(spark, vf, KEY, len(features), names=features, k=len(features), seed=SEED)
+    separated = class_separation(vf).join(by_weight.select("feature_idx", F.col("rank").alias("weight_rank")), "feature_idx", "left")
+    farthest = Window.orderBy(F.abs(F.col("auc") - 0.5).desc_nulls_last(), "feature_idx")
+    return separated.select(
+        F.get(F.array(*map(F.lit, features)), F.col("feature_idx")).alias("feature"), F.col("feature_idx").cast("int").alias("feature_idx"),
+        "n_positive", "n_negative", "auc", F.row_number().over(farthest).alias("label_rank"), F.col("weight_rank").cast("int").alias("weight_rank"),
+    )
+
+
+def correlate_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank correlation of every two numeric features of the pair table, to find those that say the same."""
+    df = raw_pairs(spark, data_dir)
+    return rank_correlations(df, numeric_features(df, pair_features(df)))
+
+
 def export_weighted_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balanced, weighted table (closed-form weights), written and read back."""
     vf, features = _prepared_values(spark, data_dir)
