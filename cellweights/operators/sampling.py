@@ -8,7 +8,9 @@ no shuffle, and the predicate runs inside the scan's generated code.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellweights.functions.keyed import sample_draw
@@ -19,6 +21,17 @@ def bernoulli_sample(df: DataFrame, fraction: float, key: str, seed: int = 42) -
     return df.where(sample_draw(seed, F.col(key)) < F.lit(float(fraction)))
 
 
+def first_by_hash(df: DataFrame, hashed: Column, tie: Column, n: int, low: int = -(1 << 63), span: int = 1 << 64) -> DataFrame:
+    """The ``n`` rows of ``df`` with the smallest ``hashed`` value, ties by ``tie``.
+
+    A sort with a limit takes ``n`` rows from every partition to one place.  Hashes are even over ``span`` values
+    from ``low`` on, so a filter first leaves little more than ``n`` rows of the whole table.
+    """
+    share = (n + 10 * math.sqrt(n) + 20) / max(1, df.count())
+    few = df.where(hashed < F.lit(low + int(share * span))) if share < 1 else df
+    return few.orderBy(hashed, tie).limit(n)
+
+
 def class_counts(df: DataFrame, label: str = "class") -> tuple[int, int]:
     """``(n_positive, n_negative)``: rows of class 1 and class 0, in one aggregation."""
     row = df.agg(
