@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellweights.llm.rules import RuleModel, fit_rules
+from cellweights.operators.sampling import first_by_hash
 from cellweights.session import new_work_path
 from cellweights.sources.parquet import write_and_reload
 
@@ -62,7 +63,7 @@ def fit_quality(statistics: DataFrame, labels: DataFrame, sample_rows: int = 20_
     teach nothing.
     """
     usable = labels.where("quality IN (0, 1)").select("doc_id", F.col("quality").cast("double").alias("quality"))
-    joined = statistics.join(usable, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
+    joined = first_by_hash(statistics.join(usable, "doc_id"), F.xxhash64("doc_id"), F.col("doc_id"), sample_rows)
     sample = joined.select(*STATISTICS, "quality").toPandas().to_numpy(np.float64)
     return fit_rules(sample[:, :-1], sample[:, -1])
 

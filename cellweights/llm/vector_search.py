@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellweights.llm.routing import Router, fit_router
+from cellweights.operators.sampling import first_by_hash
 from cellweights.session import new_work_path
 from cellweights.sources.parquet import write_and_reload
 
@@ -47,7 +48,7 @@ def nearest_vectors(
     """
     spark = vectors.sparkSession
     rows = usable_vectors(vectors)
-    first = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).select("vector").toPandas()["vector"]
+    first = first_by_hash(rows, F.xxhash64("vec_id"), F.col("vec_id"), sample_rows).select("vector").toPandas()["vector"]
     lengths = np.array([len(v) for v in first], np.int64)
     dims = int(np.bincount(lengths).argmax()) if len(lengths) else 1
     sample = np.array([v for v in first if len(v) == dims], float).reshape(-1, dims)
