@@ -19,6 +19,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellweights.llm.names import columns_of, unused_name
+
 
 def lower_ascii(text: Column) -> Column:
     """``text`` with A-Z lower-cased and every other character as it is."""
@@ -84,6 +86,7 @@ def drop_exact_copies(docs: DataFrame, salts: int = 8) -> DataFrame:
     Texts are equal as in :func:`exact_groups`.  Of rows that share both text and ``doc_id``, one stays.  Rows
     without a ``doc_id`` stand behind all others: one stays if no row with a ``doc_id`` has its text.
     """
-    kept = _winners(_marked(docs, salts)).select(row_key(F.col("digest"), F.col("winner")).alias("_row"))
-    rows = docs.withColumn("_row", row_key(_digest(_content()), F.col("doc_id").cast("long")))
-    return rows.dropDuplicates(["_row"]).join(kept, "_row", "left_semi").select(*docs.columns)
+    row = unused_name(docs, "_row")
+    kept = _winners(_marked(docs, salts)).select(row_key(F.col("digest"), F.col("winner")).alias(row))
+    rows = docs.withColumn(row, row_key(_digest(_content()), F.col("doc_id").cast("long")))
+    return rows.dropDuplicates([row]).join(kept, row, "left_semi").select(*columns_of(docs))

@@ -86,13 +86,17 @@ def keep_identified(
     all; such texts stay.  Without ``samples``, every text with a letter stays.
     """
 
+    text_at = docs.columns.index("text")
+
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coders = _coders(samples, level)
         for batch in batches:
-            clear = [_has_letter(text) and not _unclear(text, coders, block, narrow, telling) for text in batch.column("text").to_pylist()]
+            clear = [_has_letter(text) and not _unclear(text, coders, block, narrow, telling) for text in batch.column(text_at).to_pylist()]
             yield batch.filter(pa.array(clear, pa.bool_()))
 
-    return docs.mapInArrow(keep, docs.schema)
+    # Arrow functions take no column whose name holds a dot, so columns go by number on the way.
+    numbered = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
+    return numbered.mapInArrow(keep, numbered.schema).toDF(*docs.columns)
 
 
 def _coders(samples: dict[str, bytes], level: int) -> dict[str, zstandard.ZstdCompressor]:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellweights.llm.exact_dedup import row_key
+from cellweights.llm.names import columns_of, unused_name
 from cellweights.session import new_work_path
 from cellweights.sources.parquet import write_and_reload
 
@@ -134,9 +135,10 @@ def take_mix(
     """
     doc_id = F.col("doc_id").cast("long")
     digest = F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary"), 256)
-    rows = docs.withColumn("_row", row_key(digest, doc_id, F.col("source")))
-    spread = F.when(doc_id.isNull(), F.xxhash64("_row")).otherwise(F.xxhash64("doc_id"))
-    mixed = _copies(rows, [doc_id.alias("doc_id"), F.col("_row")], spread, weights, share, most, offset, strata)
-    copies = mixed.groupBy("_row").agg(F.sum("copies").alias("_copies")).where("_copies > 0")
-    taken = rows.dropDuplicates(["_row"]).join(copies, "_row")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(*docs.columns)
+    row, times = unused_name(docs, "_row"), unused_name(docs, "_copies")
+    rows = docs.withColumn(row, row_key(digest, doc_id, F.col("source")))
+    spread = F.when(doc_id.isNull(), F.xxhash64(row)).otherwise(F.xxhash64("doc_id"))
+    mixed = _copies(rows, [doc_id.alias("doc_id"), F.col(row)], spread, weights, share, most, offset, strata)
+    copies = mixed.groupBy(row).agg(F.sum("copies").cast("int").alias(times)).where(F.col(times) > 0)
+    taken = rows.dropDuplicates([row]).join(copies, row)
+    return taken.withColumn(times, F.explode(F.sequence(F.lit(1), F.col(times)))).select(*columns_of(docs))

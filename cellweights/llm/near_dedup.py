@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from cellweights.llm.components import connected_components
 from cellweights.llm.exact_dedup import row_key
+from cellweights.llm.names import columns_of, unused_name
 from cellweights.llm.words import Texts, mixed, texts_of, word_hashes
 from cellweights.session import new_work_path
 from cellweights.sources.parquet import write_and_reload
@@ -295,16 +296,17 @@ def drop_near_copies(docs: DataFrame, words: int = 5, similarity: float = 0.75)
     ids = docs.select(F.col("doc_id").cast("long").alias("doc_id")).groupBy("doc_id").count()
     if ids.where("doc_id IS NULL OR count > 1").isEmpty():
         kept = near_duplicates(docs, words, similarity).where("kept").select("doc_id")
-        return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
-    rows = _numbered(docs)
-    numbered = rows.select(F.col("_row").alias("doc_id"), "text")
-    kept = near_duplicates(numbered, words, similarity).where("kept").select(F.col("doc_id").alias("_row"))
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+        return docs.join(kept, "doc_id", "left_semi").select(*columns_of(docs))
+    row = unused_name(docs, "_row")
+    rows = _numbered(docs, row)
+    numbered = rows.select(F.col(row).alias("doc_id"), "text")
+    kept = near_duplicates(numbered, words, similarity).where("kept").select(F.col("doc_id").alias(row))
+    return rows.join(kept, row, "left_semi").select(*columns_of(docs))
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """The distinct rows of ``docs`` with a number ``_row`` that rises with ``doc_id``, NULL last."""
+def _numbered(docs: DataFrame, row: str) -> DataFrame:
+    """The distinct rows of ``docs`` with a number ``row`` that rises with ``doc_id``, NULL last."""
     doc_id, text = F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit(""))
-    distinct = docs.withColumn("_row", row_key(F.sha2(text.cast("binary"), 256), doc_id)).dropDuplicates(["_row"])
-    ordered = distinct.orderBy(doc_id.asc_nulls_last(), "_row").withColumn("_row", F.monotonically_increasing_id())
+    distinct = docs.withColumn(row, row_key(F.sha2(text.cast("binary"), 256), doc_id)).dropDuplicates([row])
+    ordered = distinct.orderBy(doc_id.asc_nulls_last(), row).withColumn(row, F.monotonically_increasing_id())
     return write_and_reload(docs.sparkSession, ordered, new_work_path(docs.sparkSession, "numbered-documents"))

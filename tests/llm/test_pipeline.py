@@ -30,3 +30,16 @@ def test_repeated_shared_and_missing_ids(spark, data_dir):
     assert sum(mixed.values()) == 15 and 4 <= mixed[1, "a"] <= 5 and mixed[None, "e"] >= 1
     packed = corpus_pipeline.packed_sequences(spark, table, data_dir)
     assert packed.where("start = 0").count() == len(rows)
+
+
+def test_columns_of_any_name_pass_every_stage(spark, data_dir):
+    """Rows and column names made up for this test, some of them repeated so that every path of a stage runs."""
+    names = ["a.b", "_row", "_copies", "_Copy", "place", "`"]
+    rows = [(i % 9, " ".join(f"word{i % 9}x{j}" for j in range(40)), "en", "s", *[f"{n}{i % 9}" for n in names]) for i in range(12)]
+    table = spark.createDataFrame(rows, ["doc_id", "text", "lang", "source", *names])
+    for unique in (False, True):
+        docs = table.dropDuplicates(["doc_id"]) if unique else table
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            found = stage(spark, docs, data_dir)
+            assert found.columns == table.columns
+            assert {tuple(r) for r in found.collect()} == set(rows)
