@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from cellweights.operators import neighbours
 from cellweights.operators.boxes import in_units, squared_distance_to_boxes
 from cellweights.operators.condense import condense_buckets, condense_table
 from cellweights.operators.neighbours import knn, squared_distances
-from cellweights.operators.selection import knn_accuracy, rmhc_bucket, rmhc_select
+from cellweights.operators.selection import rmhc_bucket, rmhc_select
 from cellweights.plans import vectors
 
 
@@ -137,31 +139,42 @@ def test_prototypes_classify_their_rows(spark, data_dir):
     assert errors <= conflicts
 
 
-def test_rmhc_keeps_a_fixed_share_and_never_loses_accuracy(spark):
+def test_rmhc_keeps_a_fixed_share_whatever_the_partitioning(spark):
     df, ids, labels, x = _made_up_vectors(spark)
     keep = rmhc_bucket(ids, labels, x, 0.15, 5, 3, 172134, 0)
     assert len(keep) == 60 and len(set(keep.tolist())) == 60
-    start = np.sort(np.lexsort((ids, np.array([int(__import__("hashlib").md5(f"172134:r:{i}".encode()).hexdigest()[:8], 16)
-                                                for i in ids])))[:60])
-    assert knn_accuracy(x, labels, ids, keep, 3) >= knn_accuracy(x, labels, ids, start, 3)
     a = {r["vector_id"] for r in rmhc_select(df.repartition(1), bucket_rows=150).collect()}
     b = {r["vector_id"] for r in rmhc_select(df.repartition(5), bucket_rows=150).collect()}
     assert a == b and 55 <= len(a) <= 70
 
 
-def test_knn_accuracy_matches_loop():
-    rng = np.random.default_rng(1)
-    x = rng.normal(size=(60, 3))
-    labels = (rng.random(60) > 0.5).astype(float)
-    ids = np.arange(60, dtype=np.int64)
-    members = np.arange(0, 60, 3)
-    d = squared_distances(x, x[members])
+def _accuracy_by_loop(x, labels, ids, members, k):
     correct = 0
-    for i in range(60):
-        cand = sorted((d[i, j], ids[members[j]]) for j in range(len(members)) if ids[members[j]] != ids[i])[:3]
-        votes = [labels[int(c[1])] for c in cand]
-        correct += int(votes.count(labels[i]) >= 2)
-    assert knn_accuracy(x, labels, ids, members, 3) == correct / 60
+    for i in range(len(ids)):
+        near = sorted((float(((x[i] - x[j]) ** 2).sum()), ids[j], labels[j]) for j in members if j != i)[:k]
+        correct += [lab for _, _, lab in near].count(labels[i]) > k // 2
+    return correct / len(ids)
+
+
+@pytest.mark.parametrize("share", [0.03, 0.3])
+def test_swap_trials_match_a_plain_loop(share):
+    """Vectors on a grid, so that many distances are equal, and few members, so that lists run short."""
+    rng = np.random.default_rng(1)
+    x = rng.integers(0, 4, size=(120, 2)).astype(float)
+    labels, ids = (x[:, 0] + rng.random(120) > 2).astype(float), rng.permutation(900)[:120].astype(np.int64)
+    ids.sort()
+    draw = lambda text: key_hash_text(f"7:{text}")
+    selected = sorted(sorted(range(120), key=lambda i: (draw(f"r:{ids[i]}"), ids[i]))[: math.ceil(share * 120)])
+    best, taken = _accuracy_by_loop(x, labels, ids, selected, 3), 0
+    for t in range(60):
+        outside = [i for i in range(120) if i not in selected]
+        trial = list(selected)
+        trial[draw(f"m:2:{t}") % len(selected)] = outside[draw(f"c:2:{t}") % len(outside)]
+        accuracy = _accuracy_by_loop(x, labels, ids, trial, 3)
+        if accuracy > best:
+            selected, best, taken = sorted(trial), accuracy, taken + 1
+    assert taken >= 2
+    assert rmhc_bucket(ids, labels, x, share, 60, 3, 7, 2).tolist() == selected
 
 
 def test_knn_with_a_hot_group_of_copies(spark):
