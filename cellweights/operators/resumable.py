@@ -15,6 +15,7 @@ tables also cut the lineage of the search, so a lost executor recomputes at most
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,13 +42,36 @@ def _save(spark: SparkSession, df: DataFrame, state_dir: str, step: int) -> Data
     return spark.read.parquet(path)
 
 
+@dataclass(frozen=True)
+class Search:
+    """What a restarted search must know beside its cells."""
+
+    cut: float
+    features: list[str]
+
+
+def save_search(spark: SparkSession, start: DataFrame, cut: float, features: list[str], state_dir: str) -> Search:
+    """Save the cells ``start`` as step 0 in ``state_dir``, then what :func:`load_search` returns."""
+    if not saved_steps(spark, state_dir):
+        _save(spark, start, state_dir, 0)
+    described = spark.createDataFrame([(cut, features)], "cut double, features array<string>")
+    described.write.parquet(f"{state_dir.rstrip('/')}/search/attempt-{uuid.uuid4().hex[:12]}")
+    return Search(cut, features)
+
+
+def load_search(spark: SparkSession, state_dir: str) -> Search | None:
+    """The search saved in ``state_dir``, None if there is none or its saving was cut short."""
+    path = complete_attempt(spark, f"{state_dir.rstrip('/')}/search")
+    return Search(**spark.read.parquet(path).first().asDict()) if path else None
+
+
 def resumable_search(
-    spark: SparkSession, start: DataFrame, cut: float, iterations: int, mode: str, state_dir: str,
+    spark: SparkSession, start: DataFrame | None, cut: float, iterations: int, mode: str, state_dir: str,
     every: int = 100, stop_after: int | None = None,
 ) -> DataFrame:
     """Run ``iterations`` steps from ``start``, saving state every ``every`` steps.
 
-    ``stop_after`` stops the run (returning the last saved state) once that many steps
+    ``start`` is needed only if ``state_dir`` has no saved step yet.  ``stop_after`` stops the run (returning the last saved state) once that many steps
     are saved, which lets a test stop a run at a chosen point.
     """
     if every < 1:

@@ -27,7 +27,7 @@ from cellweights.operators.columns import (
     string_features,
 )
 from cellweights.operators.indexing import string_dictionaries
-from cellweights.operators.resumable import resumable_search
+from cellweights.operators.resumable import load_search, resumable_search, save_search
 from cellweights.operators.sampling import balance_classes, bernoulli_sample
 from cellweights.operators.scaling import column_extrema as extrema_of
 from cellweights.operators.search import advance_states, cell_rows
@@ -49,7 +49,8 @@ from cellweights.plans.weighing import (
     with_limit_weights,
     with_start_states,
 )
-from cellweights.session import new_work_path, read_table, stable_work_path
+from cellweights.session import new_work_path, read_table, stable_work_path, table_path
+from cellweights.sources.folders import files_mark
 from cellweights.sources.parquet import write_and_reload, write_new_parquet
 
 TABLE = "residue_pairs"
@@ -312,21 +313,21 @@ def resume_weight_search(spark: SparkSession, data_dir: str, state_dir: str | No
                          iterations: int = 1000, every: int = 100) -> DataFrame:
     """Main job with a 1000-step sequential search that saves its state every 100 steps.
 
-    The state folder is named from the seed, the step count, the cut and a fingerprint of
-    all kept cells, under the configured checkpoint folder.  Running the job again after a
-    stop continues from the last saved state and ends with the same values as an
-    uninterrupted run, and changed input starts a search of its own.
+    The state folder is named from the seed, the step count and the path, size and time of every
+    file of the table, under the configured checkpoint folder.  Running the job again after a
+    stop finds it without reading or preparing the table, continues from the last saved state and ends
+    with the same values as an uninterrupted run.  Changed files start a search of their own.
     """
-    kept, bal, features = _kept(spark, data_dir)
-    cut = bal.stats.require_positive_cut()
     if state_dir is None:
-        row = F.xxhash64(*kept.columns)
-        marks = kept.agg(F.count(F.lit(1)), F.bit_xor(row), F.sum(F.pmod(row, F.lit(1 << 31)))).first()
-        key = hashlib.sha256(f"{SEED}|{iterations}|{cut!r}|{tuple(marks)}".encode()).hexdigest()[:16]
+        key = hashlib.sha256(f"{SEED}|{iterations}|{files_mark(spark, table_path(data_dir, TABLE))}".encode()).hexdigest()[:16]
         state_dir = stable_work_path(spark, f"search-state-{key}")
-    start = with_start_states(kept, KEY, len(features), SEED)
-    final = resumable_search(spark, start, cut, iterations, "sequential", state_dir, every)
-    return rank_weighted(weighted_layout(final, KEY), len(features), 90, features)
+    known = load_search(spark, state_dir)
+    if known is None:
+        kept, bal, features = _kept(spark, data_dir)
+        start = with_start_states(kept, KEY, len(features), SEED)
+        known = save_search(spark, start, bal.stats.require_positive_cut(), features, state_dir)
+    final = resumable_search(spark, None, known.cut, iterations, "sequential", state_dir, every)
+    return rank_weighted(weighted_layout(final, KEY), len(known.features), 90, known.features)
 
 
 def vectorize_prepared_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -118,7 +118,9 @@ def test_resume_job_continues_only_with_its_own_input(spark, data_dir, tmp_path,
     products = lambda job: {r["feature"]: r["log_product"] for r in job(spark, str(tmp_path)).collect()}
     first = products(pairs.resume_weight_search)
     assert steps == [100] * 10
-    assert products(pairs.resume_weight_search) == first and len(steps) == 10
+    with monkeypatch.context() as patched:
+        patched.setattr(pairs, "prepared_pairs", None)
+        assert products(pairs.resume_weight_search) == first and len(steps) == 10
     changed = table.withColumn("mutual_info", F.col("mutual_info") * F.col("mutual_info"))
     changed.write.mode("overwrite").parquet(str(tmp_path / "residue_pairs.parquet"))
     spark.catalog.clearCache()
