@@ -47,6 +47,39 @@ def test_split_runs_equal_one_run():
             assert np.array_equal(a, b, equal_nan=True)
 
 
+def _searched_by_loop(v, x, cut, steps, mode, on_tie):
+    """One cell, step by step in plain numbers; None is a voided weight."""
+    w, lo, hi = x / 2147483647, 0.0, 1.0
+    res = w * v
+    for _ in range(steps):
+        x = 48271 * x % 2147483647
+        u, before = x / 2147483647, (w, lo, hi)
+        if res is not None and res > cut:
+            hi = w
+        elif res is not None and res < cut:
+            lo = w
+        elif on_tie == "null":
+            w = res = None
+            continue
+        if mode == "lagged":
+            w, res = before[1] + (before[2] - before[1]) * u, before[0] * v
+        else:
+            w = lo + (hi - lo) * u
+            res = w * v
+    return w
+
+
+@pytest.mark.parametrize("mode, on_tie", [("lagged", "redraw"), ("sequential", "redraw"), ("sequential", "null")])
+def test_a_thousand_steps_match_a_plain_loop(mode, on_tie):
+    rng = np.random.default_rng(11)
+    v, x0 = rng.random(300).round(2), rng.integers(1, 2147483646, 300)
+    w0 = x0 / 2147483647.0
+    found = advance(v, w0, w0 * v, np.zeros(300), np.ones(300), x0, 0.25, 1000, mode, on_tie)[0]
+    expected = [_searched_by_loop(float(a), int(b), 0.25, 1000, mode, on_tie) for a, b in zip(v, x0)]
+    assert [None if np.isnan(w) else w for w in found.tolist()] == expected
+    assert (None in expected) == (on_tie == "null")
+
+
 def test_sequential_converges_to_closed_form():
     v = np.array([0.2, 0.5, 0.9, 1.0, 0.45])
     x0 = np.array([11, 222, 3333, 44444, 555555], dtype=np.int64)
