@@ -1,26 +1,11 @@
-"""Row-wise expressions over a fixed list of cells.
-
-Sums are written as one flat chain of additions, ``((0 + c0) + c1) + …``, so they are
-added left to right in feature order and stay inside whole-stage code generation; one
-NULL term makes the sum NULL.
-"""
+"""Small expressions over columns and their cells."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def left_sum(terms: Sequence[Column]) -> Column:
-    """``0 + t0 + t1 + …`` evaluated left to right; NULL if any term is NULL."""
-    total: Column = F.lit(0.0)
-    for t in terms:
-        total = total + t
-    return total
-
-
 def element(array_col: str | Column, i: int) -> Column:
     """Element ``i`` (0-based) of an array column, NULL when out of range."""
     col = F.col(array_col) if isinstance(array_col, str) else array_col

@@ -44,13 +44,6 @@ def binarize_labels(df: DataFrame, label: str = "class", negative: str = NEGATIV
     return df.withColumn(label, binary_class(F.col(label), negative))
 
 
-def rename_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Rename every column by position; the number of names must match."""
-    if len(names) != len(df.columns):
-        raise ValueError(f"{len(names)} names for {len(df.columns)} columns")
-    return df.toDF(*names)
-
-
 def feature_inventory(
     spark: SparkSession, df: DataFrame, label: str = "class", ids: Sequence[str] = ()
 ) -> DataFrame:
