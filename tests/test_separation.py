@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from cellweights.operators.separation import rank_correlations
@@ -55,3 +56,17 @@ def test_correlations_without_variation_or_common_rows(spark):
     got = {(r["feature_a"], r["feature_b"]): (r["n"], r["correlation"]) for r in found}
     assert got.pop(("a.x", "d")) == (3, pytest.approx(1.0))
     assert got == {("a.x", "b"): (2, None), ("a.x", "c"): (0, None), ("b", "c"): (0, None), ("b", "d"): (0, None), ("c", "d"): (0, None)}
+
+
+@pytest.mark.parametrize("held", [0, 12, 1000])
+def test_correlations_do_not_send_rows_to_every_task(spark, held):
+    """Ranks held by tasks and ranks joined by shuffle give the same, and no join broadcasts the rows' cells."""
+    draw = np.random.default_rng(5)
+    table = pd.DataFrame({"few": draw.integers(0, 9, 300), "some": draw.integers(0, 60, 300) / 7, "many": draw.normal(size=300)})
+    result = rank_correlations(spark.createDataFrame(table), list(table), held_values=held)
+    plan = result._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join " in line and "row#" in line or "Join Inner" in line and "value#" in line]
+    assert all("strategy=merge" in line or "strategy=broadcast" in line for line in joins), plan
+    assert bool(joins) == (held < 1000)
+    found = {(r["feature_a"], r["feature_b"]): (r["n"], r["correlation"]) for r in result.collect()}
+    assert found == {key: (n, pytest.approx(c, abs=1e-9)) for key, (n, c) in expected(table).items()}
