@@ -48,3 +48,11 @@ def test_string_dictionaries(spark, landing, many_partitions):
     found = aggregated(spark, landing, lambda records: contacts.value_count_agg(records, ["aa_i", "ss_j"]))
     assert {tuple(row) for row in found.collect()} == {("aa_i", "A", 5), ("ss_j", "A", 5)}
     assert spark.conf.get("spark.sql.shuffle.partitions") == str(many_partitions)
+
+
+def test_ingest(spark, landing, many_partitions):
+    out = new_work_path(spark, "state")
+    query = contacts.start_ingest(spark, landing, NAMES, f"{out}/table", f"{out}/saved")
+    assert state_partitions(query) == {max(8, spark.sparkContext.defaultParallelism)}
+    records = contacts.ingested_records(spark, f"{out}/table", NAMES)
+    assert sorted(row["line_id"] for row in records.collect()) == [0, 1, 2, 3, 4]
