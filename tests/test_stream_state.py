@@ -56,3 +56,8 @@ def test_ingest(spark, landing, many_partitions):
     assert state_partitions(query) == {max(8, spark.sparkContext.defaultParallelism)}
     records = contacts.ingested_records(spark, f"{out}/table", NAMES)
     assert sorted(row["line_id"] for row in records.collect()) == [0, 1, 2, 3, 4]
+
+
+def test_class_counts(spark, landing, many_partitions):
+    found = aggregated(spark, landing, contacts.class_count_agg)
+    assert {tuple(row) for row in found.collect()} == {(0, 4), (1, 1)}
