@@ -61,3 +61,8 @@ def test_ingest(spark, landing, many_partitions):
 def test_class_counts(spark, landing, many_partitions):
     found = aggregated(spark, landing, contacts.class_count_agg)
     assert {tuple(row) for row in found.collect()} == {(0, 4), (1, 1)}
+
+
+def test_column_extrema(spark, landing, many_partitions):
+    found = aggregated(spark, landing, lambda records: contacts.extrema_agg(records, ["separation"]))
+    assert [tuple(row) for row in found.collect()] == [(1.0, 1.0, 5)]
