@@ -54,3 +54,26 @@ def test_suffix_array(text):
         a, b = text[order[place - 1] :], text[order[place] :]
         n = int(shared[place])
         assert a[:n] == b[:n] and (n == len(a) or n == len(b) or a[n] != b[n])
+    few = suffix_array(np.frombuffer(text, np.uint8), most=20)
+    assert [text[i : i + 20] for i in few] == [text[i : i + 20] for i in order]
+    assert common_prefixes(np.frombuffer(text, np.uint8), order, most=20).tolist() == np.minimum(shared, 20).tolist()
+
+
+def test_copies_send_their_text_once(spark, monkeypatch):
+    """Forty copies of two texts that differ in one place, each copy in a task of its own."""
+    rng = np.random.default_rng(5)
+    one = "".join(rng.choice(list("abcdefgh "), 4000))
+    rows = [(i, one if i % 2 else one[:2000] + "#" + one[2001:]) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(40, "doc_id")
+    check(docs)
+    sent = []
+    group = type(docs).groupBy
+
+    def grouped(df, *keys):
+        if "bytes" in df.columns:
+            sent.append(df.selectExpr("sum(length(bytes))").first()[0])
+        return group(df, *keys)
+
+    monkeypatch.setattr(type(docs), "groupBy", grouped)
+    passage_dedup.remove_repeated_passages(docs)
+    assert sent and (sent[0] or 0) < len(one)
