@@ -238,3 +238,25 @@ def test_compared_reducers_match_brute_force(spark, data_dir):
         tally = [int(((labels[held] == a) & (given == b)).sum()) for a, b in ((1, 1), (1, 0), (0, 0), (0, 1))]
         expected[reducer] = (len(train), len(members), *tally)
     assert {r[0]: tuple(r[1:]) for r in vectors.compare_instance_reducers(spark, data_dir).collect()} == expected
+
+
+@pytest.mark.parametrize("scale", [1.0, 1e-9, 1e200])
+def test_nearest_of_a_block_matches_plain_distances(scale):
+    """Vectors on a grid far from zero, so that many are equally near and rough distances are wrong."""
+    rng = np.random.default_rng(4)
+    x = (rng.integers(0, 3, size=(700, 5)) + 1e5) * scale
+    ids = rng.permutation(700).astype(np.int64)
+    found, away = neighbours.nearest_block(x[:300], x[300:], ids[300:])
+    d = squared_distances(x[:300], x[300:])
+    assert away.tolist() == d.min(axis=1).tolist() or not np.isfinite(d.min())
+    if np.isfinite(d).all():
+        assert found.tolist() == [np.lexsort((ids[300:], row))[0] for row in d]
+
+
+def test_knn_saves_rows_once_however_many_units_they_visit(spark):
+    """In ten dimensions nearly every row visits every unit."""
+    df, ids, _, x = _made_up_vectors(spark, n=1000, dim=10)
+    found = knn(df, 3, target_cell_rows=20)
+    assert {r["qid"]: [n["id"] for n in r["neighbours"]] for r in found.collect()} == _brute_knn(ids, x, 3)
+    plan = found._jdf.queryExecution().toString()
+    assert "CoGroup" not in plan and "explode" not in plan
