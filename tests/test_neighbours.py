@@ -260,3 +260,24 @@ def test_knn_saves_rows_once_however_many_units_they_visit(spark):
     assert {r["qid"]: [n["id"] for n in r["neighbours"]] for r in found.collect()} == _brute_knn(ids, x, 3)
     plan = found._jdf.queryExecution().toString()
     assert "CoGroup" not in plan and "explode" not in plan
+
+
+def test_queries_of_neighbouring_units_are_searched_together(spark):
+    """Few rows of each unit are queries, and a task reads every unit that one of its queries visits."""
+    rows = _made_up_vectors(spark, n=4000)[0].withColumn("is_query", F.col("vector_id") % 5 == 0)
+    units = in_units(rows, 8)
+    blocks, most = neighbours.in_blocks(units, 20)
+    found = blocks.agg(F.count_distinct("block").alias("blocks"), F.count_distinct("unit").alias("units"), F.count("*").alias("n")).first()
+    assert found["blocks"] <= most < found["units"] and found["n"] == rows.where("is_query").count()
+
+
+def test_nearest_of_a_block_with_far_groups_and_limits():
+    """Single precision cannot tell the rows of a group apart, as the groups are far from each other."""
+    rng = np.random.default_rng(11)
+    x, ids = rng.normal(size=(900, 5)) + rng.choice([0.0, 1e5], 900)[:, None], rng.permutation(600)
+    d = neighbours.squared_distances(x[:300], x[300:])
+    nearest = np.array([np.lexsort((ids, row))[0] for row in d])
+    limit = np.choose(np.arange(300) % 3, [np.inf, d.min(axis=1), d.min(axis=1) / 2])
+    found, away = neighbours.nearest_block(x[:300], x[300:], ids, limit)
+    within = np.arange(300) % 3 < 2
+    assert (found == np.where(within, nearest, -1)).all() and (away == np.where(within, d.min(axis=1), np.inf)).all()
